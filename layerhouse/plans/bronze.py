@@ -76,7 +76,6 @@ def quarantine(wh: Warehouse, classified: DataFrame, spec: TableSpec, run_id: st
             observation,
             F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
             F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-            F.count_distinct("file_path").alias("files"),
         )
     rejected = (src.where(F.col("reject_reason").isNotNull())
                 .select(F.lit(run_id).alias("run_id"), F.lit(spec.name).alias("table_name"),

@@ -46,7 +46,7 @@ def _typed(field: Column, sql_type: str) -> tuple[Column, Column | None]:
 
 
 def typed_columns(fields: Column, spec: TableSpec) -> tuple[list[Column], Column]:
-    """Typed value columns (named as the table's) and the reject reason column."""
+    """Typed value columns (named as the table's, unguarded) and the reject reason column."""
     values, type_ok, too_long = [], [], []
     for i, (name, sql_type) in enumerate(spec.columns):
         raw = F.get(fields, i)
@@ -65,8 +65,7 @@ def typed_columns(fields: Column, spec: TableSpec) -> tuple[list[Column], Column
     reason = (F.when(F.size(fields) != len(spec.columns), F.lit("field_count"))
               .when(~all_typed, F.lit("type"))
               .when(any_long, F.lit("length")))
-    typed = [F.when(reason.isNull(), v).alias(n) for n, v in values]
-    return typed, reason
+    return [v.alias(n) for n, v in values], reason
 
 
 def classify(data: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
@@ -80,4 +79,28 @@ def classify(data: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ("file_pa
 
     with_fields = data.withColumn("_fields", split_fields("text"))
     typed, reason = typed_columns(F.col("_fields"), spec)
-    return with_fields.select(*keep, *typed, reason.alias("reject_reason"), F.col("text").alias("line"))
+    names = spec.column_names
+    checked = with_fields.select(*keep, *typed, reason.alias("reject_reason"), F.col("text").alias("line"))
+    return checked.select(*keep, *[F.when(F.col("reject_reason").isNull(), F.col(n)).alias(n) for n in names],
+                          "reject_reason", "line")
+
+
+def classify_all(data: DataFrame, specs, keep: tuple[str, ...] = ("file_path", "line_no", "feed")) -> DataFrame:
+    """Reject reason of every data line of every feed in one pass.
+
+    ``data`` holds ``feed`` and ``text`` (as from ``data_lines``).  Each line
+    is checked against the table its file name names; a ``CASE`` on the feed
+    evaluates only that table's checks.  Lines of unknown feeds get a null
+    reason and ``known`` false.
+    """
+    from layerhouse.sources.landed import split_fields
+
+    with_fields = data.withColumn("_fields", split_fields("text"))
+    reason = None
+    for spec in specs:
+        _, r = typed_columns(F.col("_fields"), spec)
+        reason = (F.when(F.col("feed") == spec.feed, r) if reason is None
+                  else reason.when(F.col("feed") == spec.feed, r))
+    known = F.col("feed").isin([s.feed for s in specs])
+    return with_fields.select(*keep, reason.alias("reject_reason"), F.col("text").alias("line"),
+                              known.alias("known"))
