@@ -45,7 +45,7 @@ def open_warehouse(spark: SparkSession, label: str) -> Warehouse:
 # DuckDB statement of how a landed line is read: header skipped, one trailing
 # carriage return dropped, blank lines skipped, split at every comma with
 # empty fields as null.
-_DATA_LINES = r"""
+DATA_LINES_CTE = r"""
 lines AS (
   SELECT file_path, line_no, arrived_at,
          regexp_replace(regexp_extract(file_path, '[^/]*$'), '\.csv$', '') AS feed,
@@ -84,14 +84,14 @@ def _sql_reason(feed: str) -> str:
             f"WHEN {' OR '.join(longs) or 'false'} THEN 'length' END")
 
 
-_CLASSIFIED = _DATA_LINES + ",\nc AS (SELECT *, CASE feed " + " ".join(
+CLASSIFIED_LINES_CTE = DATA_LINES_CTE + ",\nc AS (SELECT *, CASE feed " + " ".join(
     f"WHEN '{s.feed}' THEN {_sql_reason(s.feed)}" for s in TABLES) + " END AS reject_reason FROM d)"
 
 
 def _sql_accepted(feed: str) -> str:
     spec = feed_spec(feed)
     cols = ", ".join(f"{_sql_value(f'f[{i}]', t)} AS {n}" for i, (n, t) in enumerate(spec.columns, 1))
-    return f"WITH {_CLASSIFIED}\nSELECT {cols} FROM c WHERE feed = '{feed}' AND reject_reason IS NULL"
+    return f"WITH {CLASSIFIED_LINES_CTE}\nSELECT {cols} FROM c WHERE feed = '{feed}' AND reject_reason IS NULL"
 
 
 # ---------------------------------------------------------------- jobs
@@ -101,7 +101,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.select("file_path", "line_no", "feed", split_fields("text").alias("fields"))
 
 
-CSV_SCAN_SQL = f"WITH {_DATA_LINES}\nSELECT file_path, line_no, feed, f AS fields FROM d"
+CSV_SCAN_SQL = f"WITH {DATA_LINES_CTE}\nSELECT file_path, line_no, feed, f AS fields FROM d"
 
 
 def typed_conform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def typed_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify(data, spec).drop("line")
 
 
-TYPED_CONFORM_SQL = f"""WITH {_CLASSIFIED}
+TYPED_CONFORM_SQL = f"""WITH {CLASSIFIED_LINES_CTE}
 SELECT file_path, line_no, """ + ", ".join(
     f"CASE WHEN reject_reason IS NULL THEN {_sql_value(f'f[{i}]', t)} END AS {n}"
     for i, (n, t) in enumerate(feed_spec("cust_info").columns, 1)) + """, reject_reason
@@ -125,7 +125,7 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("file_path", "line_no", "feed", "reject_reason", "line"))
 
 
-LOAD_REJECTS_SQL = f"""WITH {_CLASSIFIED}
+LOAD_REJECTS_SQL = f"""WITH {CLASSIFIED_LINES_CTE}
 SELECT file_path, line_no, feed, reject_reason, text AS line FROM c WHERE reject_reason IS NOT NULL"""
 
 
@@ -137,7 +137,7 @@ def feed_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("file_path").alias("files")))
 
 
-FEED_REJECT_SUMMARY_SQL = f"""WITH {_CLASSIFIED}
+FEED_REJECT_SUMMARY_SQL = f"""WITH {CLASSIFIED_LINES_CTE}
 SELECT feed, coalesce(reject_reason, 'accepted') AS outcome, count(*) AS lines,
        count(DISTINCT file_path) AS files
 FROM c WHERE feed IN ({", ".join(repr(s.feed) for s in TABLES)}) GROUP BY 1, 2"""
@@ -194,7 +194,7 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("step", "source_system", "table_name", "status", "rows_loaded", "rows_rejected")
 
 
-LOAD_BRONZE_SQL = f"""WITH {_CLASSIFIED},
+LOAD_BRONZE_SQL = f"""WITH {CLASSIFIED_LINES_CTE},
 steps AS (SELECT * FROM (VALUES {", ".join(
     f"({i}, '{s.source_system}', '{s.name}', '{s.feed}')" for i, s in enumerate(TABLES, 1))})
     AS t(step, source_system, table_name, feed)),
