@@ -51,3 +51,20 @@ def rows_without_match(df: DataFrame, key: str, reference: DataFrame, ref_key: s
     """
     missing = unmatched_keys(df, key, reference, ref_key)
     return join_keys(df, df[key].eqNullSafe(F.col("_k")), missing, "left_semi", max_broadcast_keys)
+
+
+# Largest dimension (rows) sent whole to every task of a fact join.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def lookup_join(fact: DataFrame, dim: DataFrame, on: Column | str | list, how: str = "left",
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a fact table to a dimension, broadcasting the dimension only once counted small.
+
+    The dimension is stored once in the shared checkpoint folder and counted;
+    above ``max_broadcast_rows`` it is joined by shuffle, where adaptive
+    execution splits the partitions of hot fact keys.
+    """
+    dim = materialize(dim)
+    side = F.broadcast(dim) if dim.count() <= max_broadcast_rows else dim
+    return fact.join(side, on, how)

@@ -188,3 +188,83 @@ def run_summary(log: DataFrame) -> DataFrame:
         F.coalesce(F.sum("rows_rejected"), F.lit(0)).cast("bigint").alias("rows_rejected"),
         elapsed_seconds(F.min("started_at"), F.max("ended_at")).alias("elapsed_seconds"),
     ))
+
+
+def pending_files(wh: Warehouse, lines: DataFrame, feed: str, target: str) -> DataFrame:
+    """Landed files of ``feed`` not yet applied to ``target``: ``file_path, arrived_at``.
+
+    One row per file, stored once so that the set stays fixed while the load
+    records its own progress in the ledger.
+    """
+    from layerhouse.operators.joins import materialize
+
+    done = (wh.ledger().where(F.col("target") == target).select("file_path").distinct())
+    files = for_feed(lines, feed).groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
+    return materialize(files.join(done, "file_path", "left_anti"))
+
+
+def apply_files(wh: Warehouse, lines: DataFrame, feed: str, target: str, run_id: str,
+                files: DataFrame | None = None) -> DataFrame:
+    """Type the lines of the pending files of ``feed``; quarantine their rejects per file.
+
+    Returns the classified lines of those files.  Quarantine rows are written
+    per landed file, so repeating the step for a file replaces its rows.
+    """
+    from layerhouse.operators.joins import join_keys
+
+    spec = feed_spec(feed)
+    files = files if files is not None else pending_files(wh, lines, feed, target)
+    file_lines = join_keys(for_feed(lines, feed), F.col("file_path") == F.col("_pending"),
+                           files.select(F.col("file_path").alias("_pending")), "left_semi")
+    classified = classify(data_lines(file_lines), spec, keep=("file_path", "line_no", "feed"))
+    rejected = (classified.where(F.col("reject_reason").isNotNull())
+                .select(F.lit(run_id).alias("run_id"), F.lit(target).alias("table_name"),
+                        "file_path", "line_no", "feed", "reject_reason", "line"))
+    wh.ensure_ops()
+    wh.write_per_file(rejected, "ops", REJECTS_TABLE, ["table_name", "file_path"])
+    return classified
+
+
+def record_files(wh: Warehouse, files: DataFrame, classified: DataFrame, feed: str, target: str,
+                 run_id: str) -> None:
+    """Add the applied files to the ledger with their accepted and rejected line counts."""
+    from layerhouse.warehouse import LEDGER_TABLE
+
+    per_file = classified.groupBy("file_path").agg(
+        F.count_if(F.col("reject_reason").isNull()).alias("rows_accepted"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rows_rejected"))
+    rows = (files.join(per_file, "file_path", "left")
+            .select(F.lit(run_id).alias("run_id"), F.lit(target).alias("target"), F.lit(feed).alias("feed"),
+                    "file_path", "arrived_at",
+                    F.coalesce("rows_accepted", F.lit(0)).cast("bigint").alias("rows_accepted"),
+                    F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected")))
+    wh.write_per_file(rows, "ops", LEDGER_TABLE, ["target", "file_path"])
+
+
+def load_new_files(wh: Warehouse, lines: DataFrame, feeds=None, run_id: str | None = None) -> DataFrame:
+    """Append the landed files not loaded before to their raw tables; return this run's ledger rows.
+
+    For each feed (in load order, or only those in ``feeds``), files missing
+    from the ledger are typed, their rejects quarantined and their accepted
+    rows stored in the raw table under one folder per file, then recorded in
+    the ledger.  A file is never loaded twice: a run stopped after storing a
+    file but before recording it rewrites the same folder when resumed.
+    There is no reject limit.
+    """
+    run_id = run_id or new_run_id()
+    wh.ensure_ops()
+    for step, spec in enumerate(TABLES, start=1):
+        if feeds is not None and spec.feed not in feeds:
+            continue
+        started = _now()
+        target = f"bronze.{spec.name}"
+        files = pending_files(wh, lines, spec.feed, target)
+        classified = apply_files(wh, lines, spec.feed, target, run_id, files)
+        accepted = classified.where(F.col("reject_reason").isNull())
+        wh.write_per_file(accepted, "bronze", spec.name, ["file_path"])
+        record_files(wh, files, classified, spec.feed, target, run_id)
+        counts = wh.ledger().where((F.col("run_id") == run_id) & (F.col("target") == target)).agg(
+            F.sum("rows_accepted").alias("a"), F.sum("rows_rejected").alias("r")).first()
+        append_log(wh, run_id, [StepResult(step, spec, "ok", started, _now(),
+                                           int(counts["a"] or 0), int(counts["r"] or 0))])
+    return wh.ledger().where(F.col("run_id") == run_id)

@@ -127,33 +127,19 @@ def upsert_customers(wh: Warehouse, lines: DataFrame, run_id: str | None = None)
     """
     from layerhouse.operators.cleanse import cleanse_customer_values
     from layerhouse.plans import bronze
-    from layerhouse.sources.landed import for_feed
-    from layerhouse.specs import feed_spec
-    from layerhouse.warehouse import LEDGER_TABLE
 
     run_id = run_id or bronze.new_run_id()
-    spec = feed_spec("cust_info")
+    target = "silver.crm_cust_info"
     wh.ensure_ops()
     _ensure_current_versions(wh)
-    done = wh.ledger().where(F.col("feed") == spec.feed).select("file_path").distinct()
-    pending = for_feed(lines, spec.feed).join(done, "file_path", "left_anti")
-    classified = bronze.classified_feed(pending, spec.feed)
-    bronze.quarantine(wh, classified, spec, run_id)
+    files = bronze.pending_files(wh, lines, "cust_info", target)
+    classified = bronze.apply_files(wh, lines, "cust_info", target, run_id, files)
     incoming = (classified.where(F.col("reject_reason").isNull()).select(*CUSTOMER_COLUMNS)
                 .withColumn(AUDIT_COLUMN, F.localtimestamp()))
     current = wh.table("ops", CURRENT_VERSIONS_TABLE)
-    merged = merge_customer_versions(current, incoming)
-    wh.overwrite(merged, "ops", CURRENT_VERSIONS_TABLE)
+    wh.overwrite(merge_customer_versions(current, incoming), "ops", CURRENT_VERSIONS_TABLE)
     stored = wh.table("ops", CURRENT_VERSIONS_TABLE)
-    wh.overwrite(cleanse_customer_values(stored).join(stored.select("cst_id", AUDIT_COLUMN), "cst_id"),
-                 "silver", "crm_cust_info")
-    per_file = (classified.groupBy("file_path").agg(
-        F.count_if(F.col("reject_reason").isNull()).alias("rows_accepted"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rows_rejected")))
-    files = (pending.groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
-             .join(per_file, "file_path", "left")
-             .select(F.lit(run_id).alias("run_id"), F.lit(spec.feed).alias("feed"), "file_path", "arrived_at",
-                     F.coalesce("rows_accepted", F.lit(0)).alias("rows_accepted"),
-                     F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected")))
-    wh.append(files, "ops", LEDGER_TABLE)
+    cleaned = cleanse_customer_values(stored).join(stored.select("cst_id", AUDIT_COLUMN), "cst_id")
+    wh.overwrite(cleaned, "silver", "crm_cust_info")
+    bronze.record_files(wh, files, classified, "cust_info", target, run_id)
     return wh.table("silver", "crm_cust_info")

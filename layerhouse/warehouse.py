@@ -49,9 +49,10 @@ REJECTS_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-# Landed files already appended to a raw table by an incremental load.
+# Landed files already applied to a table (``target``) by a file-by-file load.
 LEDGER_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()), T.StructField("feed", T.StringType()),
+    T.StructField("run_id", T.StringType()), T.StructField("target", T.StringType()),
+    T.StructField("feed", T.StringType()),
     T.StructField("file_path", T.StringType()), T.StructField("arrived_at", T.TimestampType()),
     T.StructField("rows_accepted", T.LongType()), T.StructField("rows_rejected", T.LongType()),
 ])
@@ -104,6 +105,7 @@ class Warehouse:
     def _create(self, layer: str, table: str, ddl: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
         self.spark.sql(f"CREATE TABLE {self.name(layer, table)} ({ddl}) USING parquet "
+                       f"OPTIONS (recursiveFileLookup 'true') "
                        f"LOCATION '{self._new_version(layer, table)}'")
 
     def create_tables(self, layer: str) -> None:
@@ -146,6 +148,27 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{table}")
 
+    def table_location(self, layer: str, table: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location")
+
+    def write_per_file(self, df: DataFrame, layer: str, table: str, key: Sequence[str]) -> None:
+        """Store ``df`` under one folder per landed file, replacing that file's earlier rows.
+
+        ``key`` names the columns identifying the landed file (and, where the
+        table is shared, the target).  Writing the same file again replaces
+        its folder instead of adding rows, so a repeated or resumed load of a
+        file is exactly-once.  The table reads all folders as one, with its
+        declared columns only.
+        """
+        file_key = F.substring(F.sha2(F.concat_ws("\u0001", *[F.col(k) for k in key]), 256), 1, 40)
+        schema = self.table(layer, table).schema
+        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
+                        file_key.alias("landed_file"))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("landed_file").parquet(self.table_location(layer, table)))
+        self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{table}")
+
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         """Append ``df``; columns bind by name and existing rows stay."""
         self._conformed(df, layer, table).write.insertInto(f"{self.namespace(layer)}.{table}")
