@@ -42,17 +42,20 @@ def create_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset, create both layers, load raw tables from landed files, clean customers.
 
-    Returns the rows of every table afterwards.  Reloads and the cleaned
-    overwrite make a second run give the same counts.
+    Returns the rows of every table afterwards.  Every step replaces what it
+    writes, so running the build again gives the same rows.
     """
     wh = open_warehouse(spark, "build")
-    lines = landed_lines(spark, data_dir)
-    for _ in range(2):
-        wh.reset()
-        wh.create_tables("bronze")
-        wh.create_tables("silver")
-        bronze.load_bronze(wh, lines, max_errors=None)
-        silver.load_silver_customers(wh, mode="overwrite")
+    return build(wh, landed_lines(spark, data_dir))
+
+
+def build(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """The warehouse build on landed ``lines``: reset, create, load raw, clean customers."""
+    wh.reset()
+    wh.create_tables("bronze")
+    wh.create_tables("silver")
+    bronze.load_bronze(wh, lines, max_errors=None)
+    silver.load_silver_customers(wh, mode="overwrite")
     return wh.table_counts()
 
 

@@ -12,14 +12,19 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerhouse.functions.dates import yyyymmdd_is_valid
 from layerhouse.functions.text import trim_spaces
 from layerhouse.operators.joins import rows_without_match
 
 
 def _explode_findings(df: DataFrame, findings: list, keep: list[str]) -> DataFrame:
-    """One output row per non-null finding struct of each input row."""
-    arr = F.filter(F.array(*findings), lambda x: x.isNotNull())
-    return df.select(*keep, F.explode(arr).alias("_f")).select(*keep, "_f.*")
+    """One output row per non-null finding struct of each input row.
+
+    A plain ``explode`` followed by a null filter stays inside whole-stage
+    code generation, unlike a lambda ``filter`` over the array.
+    """
+    exploded = df.select(*keep, F.explode(F.array(*findings)).alias("_f"))
+    return exploded.where(F.col("_f").isNotNull()).select(*keep, "_f.*")
 
 
 def repeated_or_missing_ids(df: DataFrame, key: str = "cst_id") -> DataFrame:
@@ -67,31 +72,28 @@ def sales_amount_problems(sales: DataFrame) -> DataFrame:
         F.when(mismatch, F.lit("sales_mismatch")),
     ]
     keep = ["sls_ord_num", "sls_prd_key", "sls_sales", "sls_quantity", "sls_price"]
-    arr = F.filter(F.array(*findings), lambda x: x.isNotNull())
-    return sales.select(*keep, F.explode(arr).alias("problem"))
+    exploded = sales.select(*keep, F.explode(F.array(*findings)).alias("problem"))
+    return exploded.where(F.col("problem").isNotNull())
 
 
 DATE_COLUMNS = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 
 
-def valid_yyyymmdd(c, low: int = 19000101, high: int = 20501231):
-    """True when an integer is a real ``yyyymmdd`` calendar date within ``low``..``high``."""
-    return (c.isNotNull() & c.between(low, high)
-            & F.try_to_date(c.cast("string"), "yyyyMMdd").isNotNull())
-
-
 def sales_date_problems(sales: DataFrame) -> DataFrame:
     """Unusable integer dates and order dates after the ship or due date."""
+    keep = ["sls_ord_num", "sls_prd_key", "sls_cust_id"]
+    flagged = sales.select(*keep, *DATE_COLUMNS,
+                           *[yyyymmdd_is_valid(c).alias(f"_ok_{c}") for c in DATE_COLUMNS])
     findings = []
     for c in DATE_COLUMNS:
-        findings.append(F.when(~valid_yyyymmdd(F.col(c)),
+        findings.append(F.when(~F.col(f"_ok_{c}"),
                                F.struct(F.lit(f"invalid_{c}").alias("problem"), F.col(c).alias("value"))))
     order = F.col("sls_order_dt")
     for other, label in (("sls_ship_dt", "order_after_ship"), ("sls_due_dt", "order_after_due")):
-        both = valid_yyyymmdd(order) & valid_yyyymmdd(F.col(other))
+        both = F.col("_ok_sls_order_dt") & F.col(f"_ok_{other}")
         findings.append(F.when(both & (order > F.col(other)),
                                F.struct(F.lit(label).alias("problem"), order.alias("value"))))
-    return _explode_findings(sales, findings, ["sls_ord_num", "sls_prd_key", "sls_cust_id"])
+    return _explode_findings(flagged, findings, keep)
 
 
 def implausible_birthdates(demographics: DataFrame, as_of: dt.date) -> DataFrame:

@@ -69,7 +69,11 @@ def classified_feed(lines: DataFrame, feed: str) -> DataFrame:
 
 def quarantine(wh: Warehouse, classified: DataFrame, spec: TableSpec, run_id: str,
                observation: Observation | None = None) -> None:
-    """Append the rejected lines of ``classified`` to the quarantine table."""
+    """Append the rejected lines of ``classified`` to the quarantine table.
+
+    With an ``observation``, the accepted and rejected lines are counted on
+    the way, within the same job.
+    """
     src = classified
     if observation is not None:
         src = classified.observe(
@@ -98,21 +102,24 @@ def load_feed(wh: Warehouse, lines: DataFrame, feed: str, max_errors: int | None
     run_id = run_id or new_run_id()
     started = _now()
     obs = Observation(f"feed_{feed}_{uuid.uuid4().hex[:8]}")
+    seen = Observation(f"lines_{feed}_{uuid.uuid4().hex[:8]}")
     rejected = 0
     try:
         feed_lines = for_feed(lines, feed)
-        has_file = feed_lines.limit(1).count() > 0
-        classified = classify(data_lines(feed_lines), spec, keep=("file_path", "line_no", "feed"))
+        counted = feed_lines.observe(seen, F.count(F.lit(1)).alias("lines"))
+        classified = classify(data_lines(counted), spec, keep=("file_path", "line_no", "feed"))
         quarantine(wh, classified, spec, run_id, obs)
         m = obs.get
         accepted, rejected = int(m["accepted"]), int(m["rejected"])
+        has_file = int(seen.get["lines"]) > 0
         if not has_file:
             raise FeedLoadError(f"no landed file named {spec.file_name}", "FEED_NOT_FOUND", "42K03")
         if max_errors is not None and rejected > max_errors:
             raise FeedLoadError(
                 f"{rejected} rejected lines in {spec.file_name} exceed the limit of {max_errors}",
                 "TOO_MANY_REJECTS", "22000")
-        accepted_rows = classified.where(F.col("reject_reason").isNull()).select(*spec.column_names)
+        accepted_rows = (classify(data_lines(feed_lines), spec, keep=("file_path", "line_no", "feed"))
+                         .where(F.col("reject_reason").isNull()).select(*spec.column_names))
         wh.overwrite(accepted_rows, "bronze", spec.name)
         result = StepResult(step, spec, "ok", started, _now(), accepted, rejected)
     except FeedLoadError as e:

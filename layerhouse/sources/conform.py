@@ -49,7 +49,7 @@ def typed_columns(fields: Column, spec: TableSpec) -> tuple[list[Column], Column
     """Typed value columns (named as the table's, unguarded) and the reject reason column."""
     values, type_ok, too_long = [], [], []
     for i, (name, sql_type) in enumerate(spec.columns):
-        raw = F.get(fields, i)
+        raw = F.nullif(F.get(fields, i), F.lit(""))
         value, ok = _typed(raw, sql_type)
         values.append((name, value))
         if ok is not None:
@@ -73,11 +73,11 @@ def classify(data: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ("file_pa
 
     ``data`` holds ``text`` (as from ``data_lines``).  The result has ``keep``,
     the table's typed columns (null on rejected lines), ``reject_reason`` and
-    ``line`` (the text without its carriage return).
+    ``line`` (the text without its carriage return).  Empty fields become
+    null as each field is taken from the split line, which keeps the whole
+    step free of lambda functions and inside generated code.
     """
-    from layerhouse.sources.landed import split_fields
-
-    with_fields = data.withColumn("_fields", split_fields("text"))
+    with_fields = data.withColumn("_fields", F.split("text", ",", -1))
     typed, reason = typed_columns(F.col("_fields"), spec)
     names = spec.column_names
     checked = with_fields.select(*keep, *typed, reason.alias("reject_reason"), F.col("text").alias("line"))
@@ -93,9 +93,7 @@ def classify_all(data: DataFrame, specs, keep: tuple[str, ...] = ("file_path", "
     evaluates only that table's checks.  Lines of unknown feeds get a null
     reason and ``known`` false.
     """
-    from layerhouse.sources.landed import split_fields
-
-    with_fields = data.withColumn("_fields", split_fields("text"))
+    with_fields = data.withColumn("_fields", F.split("text", ",", -1))
     reason = None
     for spec in specs:
         _, r = typed_columns(F.col("_fields"), spec)
