@@ -176,3 +176,34 @@ UPSERT_SILVER_CUSTOMERS_SQL = CUSTOMERS_END_TO_END_SQL.replace(
     "FROM c WHERE feed = 'cust_info' AND reject_reason IS NULL\n"
     "        UNION ALL SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr,"
     " cst_create_date FROM crm_cust_info)")
+
+
+# Declared raw columns, as listed for the source extracts.
+CREATE_BRONZE_TABLES_SQL = """
+SELECT table_name, CAST(position AS INTEGER) AS position, column_name, data_type FROM (VALUES
+  ('crm_cust_info', 1, 'cst_id', 'bigint'), ('crm_cust_info', 2, 'cst_key', 'string'),
+  ('crm_cust_info', 3, 'cst_firstname', 'string'), ('crm_cust_info', 4, 'cst_lastname', 'string'),
+  ('crm_cust_info', 5, 'cst_marital_status', 'string'), ('crm_cust_info', 6, 'cst_gndr', 'string'),
+  ('crm_cust_info', 7, 'cst_create_date', 'date'),
+  ('crm_prd_info', 1, 'prd_id', 'bigint'), ('crm_prd_info', 2, 'prd_key', 'string'),
+  ('crm_prd_info', 3, 'prd_nm', 'string'), ('crm_prd_info', 4, 'prd_cost', 'int'),
+  ('crm_prd_info', 5, 'prd_line', 'string'), ('crm_prd_info', 6, 'prd_start_dt', 'timestamp_ntz'),
+  ('crm_prd_info', 7, 'prd_end_dt', 'timestamp_ntz'),
+  ('crm_sales_details', 1, 'sls_ord_num', 'string'), ('crm_sales_details', 2, 'sls_prd_key', 'string'),
+  ('crm_sales_details', 3, 'sls_cust_id', 'bigint'), ('crm_sales_details', 4, 'sls_order_dt', 'int'),
+  ('crm_sales_details', 5, 'sls_ship_dt', 'int'), ('crm_sales_details', 6, 'sls_due_dt', 'int'),
+  ('crm_sales_details', 7, 'sls_sales', 'int'), ('crm_sales_details', 8, 'sls_quantity', 'int'),
+  ('crm_sales_details', 9, 'sls_price', 'int'),
+  ('erp_cust_az12', 1, 'cid', 'string'), ('erp_cust_az12', 2, 'bdate', 'date'), ('erp_cust_az12', 3, 'gen', 'string'),
+  ('erp_loc_a101', 1, 'cid', 'string'), ('erp_loc_a101', 2, 'cntry', 'string'),
+  ('erp_px_cat_g1v2', 1, 'id', 'string'), ('erp_px_cat_g1v2', 2, 'cat', 'string'),
+  ('erp_px_cat_g1v2', 3, 'subcat', 'string'), ('erp_px_cat_g1v2', 4, 'maintenance', 'string')
+) AS t(table_name, position, column_name, data_type)
+"""
+
+# Cleaned tables: the raw columns plus the load-time audit column last.
+CREATE_SILVER_TABLES_SQL = CREATE_BRONZE_TABLES_SQL.replace(") AS t(table_name, position, column_name, data_type)", """,
+  ('crm_cust_info', 8, 'dwh_create_date', 'timestamp_ntz'), ('crm_prd_info', 8, 'dwh_create_date', 'timestamp_ntz'),
+  ('crm_sales_details', 10, 'dwh_create_date', 'timestamp_ntz'), ('erp_cust_az12', 4, 'dwh_create_date', 'timestamp_ntz'),
+  ('erp_loc_a101', 3, 'dwh_create_date', 'timestamp_ntz'), ('erp_px_cat_g1v2', 5, 'dwh_create_date', 'timestamp_ntz')
+) AS t(table_name, position, column_name, data_type)""")
