@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerhouse.operators.joins import join_keys, lookup_join, materialize
 from layerhouse.sources.landed import feed_name
 
 _DROP_DATE = r"(^|/)source_(crm|erp)/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
@@ -57,19 +58,26 @@ def resent_files(lines: DataFrame) -> DataFrame:
     Files with equal file name, line count and fingerprint form a group whose
     earliest member (by arrival, then path) is the original.  Each later
     member is then compared line by line with its original only, never with
-    every other member, and kept when all its lines match exactly.
+    every other member, and kept when all its lines match exactly.  The
+    per-file table is computed once; only the lines of candidate files and
+    their originals take part in the comparison, selected through a
+    size-checked semi-join rather than a shuffle of all lines.
     """
-    fp = file_fingerprints(lines)
+    fp = materialize(file_fingerprints(lines))
     group = ["file_name", "line_count", "h1", "h2"]
     first = F.min(F.struct("arrived_at", "file_path"))
     originals = fp.groupBy(*group).agg(first.getField("file_path").alias("original_path"))
-    candidates = (fp.join(originals, group)
-                  .where(F.col("file_path") != F.col("original_path"))
-                  .select("file_path", "original_path", "arrived_at", "line_count"))
-    mine = lines.select(F.col("file_path").alias("_p"), "line_no", F.col("line").alias("_mine"))
-    theirs = lines.select(F.col("file_path").alias("original_path"), "line_no", F.col("line").alias("_theirs"))
-    pairs = candidates.join(mine, F.col("file_path") == F.col("_p"))
-    matched = (pairs.join(theirs, ["original_path", "line_no"])
+    candidates = materialize(fp.join(originals, group)
+                             .where(F.col("file_path") != F.col("original_path"))
+                             .select("file_path", "original_path", "arrived_at", "line_count"))
+    mine = join_keys(lines, F.col("file_path") == F.col("_c"),
+                     candidates.select(F.col("file_path").alias("_c")), "left_semi")
+    theirs = join_keys(lines, F.col("file_path") == F.col("_o"),
+                       candidates.select(F.col("original_path").alias("_o")).distinct(), "left_semi")
+    pairs = lookup_join(mine.select("file_path", "line_no", F.col("line").alias("_mine")),
+                        candidates, "file_path", "inner")
+    other = theirs.select(F.col("file_path").alias("original_path"), "line_no", F.col("line").alias("_theirs"))
+    matched = (pairs.join(other, ["original_path", "line_no"])
                .where(F.col("_mine") == F.col("_theirs"))
                .groupBy("file_path", "original_path", "arrived_at", "line_count")
                .agg(F.count(F.lit(1)).alias("_same")))

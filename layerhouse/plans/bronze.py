@@ -56,7 +56,7 @@ class StepResult:
     message: str | None = None
 
 
-def _now() -> dt.datetime:
+def local_now() -> dt.datetime:
     """Local wall-clock time without a zone, as the run log stores it."""
     return dt.datetime.now().replace(tzinfo=None)
 
@@ -100,7 +100,7 @@ def load_feed(wh: Warehouse, lines: DataFrame, feed: str, max_errors: int | None
     """
     spec = feed_spec(feed)
     run_id = run_id or new_run_id()
-    started = _now()
+    started = local_now()
     obs = Observation(f"feed_{feed}_{uuid.uuid4().hex[:8]}")
     seen = Observation(f"lines_{feed}_{uuid.uuid4().hex[:8]}")
     rejected = 0
@@ -121,15 +121,15 @@ def load_feed(wh: Warehouse, lines: DataFrame, feed: str, max_errors: int | None
         accepted_rows = (classify(data_lines(feed_lines), spec, keep=("file_path", "line_no", "feed"))
                          .where(F.col("reject_reason").isNull()).select(*spec.column_names))
         wh.overwrite(accepted_rows, "bronze", spec.name)
-        result = StepResult(step, spec, "ok", started, _now(), accepted, rejected)
+        result = StepResult(step, spec, "ok", started, local_now(), accepted, rejected)
     except FeedLoadError as e:
         if log:
-            append_log(wh, run_id, [StepResult(step, spec, "failed", started, _now(), 0, rejected,
+            append_log(wh, run_id, [StepResult(step, spec, "failed", started, local_now(), 0, rejected,
                                                e.condition, e.state, str(e))])
         raise
     except PySparkException as e:
         if log:
-            append_log(wh, run_id, [StepResult(step, spec, "failed", started, _now(), 0, rejected,
+            append_log(wh, run_id, [StepResult(step, spec, "failed", started, local_now(), 0, rejected,
                                                e.getCondition() or "SPARK_ERROR", e.getSqlState(),
                                                str(e)[:1000])])
         raise
@@ -173,7 +173,7 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = DEFAUL
     failure: BaseException | None = None
     for step, spec in enumerate(TABLES, start=1):
         if failure is not None:
-            now = _now()
+            now = local_now()
             append_log(wh, run_id, [StepResult(step, spec, "skipped", now, now, None, None)])
             continue
         try:
@@ -263,7 +263,7 @@ def load_new_files(wh: Warehouse, lines: DataFrame, feeds=None, run_id: str | No
     for step, spec in enumerate(TABLES, start=1):
         if feeds is not None and spec.feed not in feeds:
             continue
-        started = _now()
+        started = local_now()
         target = f"bronze.{spec.name}"
         files = pending_files(wh, lines, spec.feed, target)
         classified = apply_files(wh, lines, spec.feed, target, run_id, files)
@@ -272,6 +272,6 @@ def load_new_files(wh: Warehouse, lines: DataFrame, feeds=None, run_id: str | No
         record_files(wh, files, classified, spec.feed, target, run_id)
         counts = wh.ledger().where((F.col("run_id") == run_id) & (F.col("target") == target)).agg(
             F.sum("rows_accepted").alias("a"), F.sum("rows_rejected").alias("r")).first()
-        append_log(wh, run_id, [StepResult(step, spec, "ok", started, _now(),
+        append_log(wh, run_id, [StepResult(step, spec, "ok", started, local_now(),
                                            int(counts["a"] or 0), int(counts["r"] or 0))])
     return wh.ledger().where(F.col("run_id") == run_id)

@@ -91,7 +91,7 @@ def _ensure_current_versions(wh: Warehouse) -> None:
         return
     spec_ddl = ", ".join(f"`{c}` {t.upper()}" for c, t in
                          zip(CUSTOMER_COLUMNS, ("bigint", "string", "string", "string", "string", "string", "date")))
-    wh._create("ops", CURRENT_VERSIONS_TABLE, f"{spec_ddl}, `{AUDIT_COLUMN}` TIMESTAMP_NTZ")
+    wh.create_table("ops", CURRENT_VERSIONS_TABLE, f"{spec_ddl}, `{AUDIT_COLUMN}` TIMESTAMP_NTZ")
     from layerhouse.operators.versions import latest_customer_versions
     raw = latest_customer_versions(wh.table("bronze", "crm_cust_info").select(*CUSTOMER_COLUMNS))
     stamps = wh.table("silver", "crm_cust_info").select("cst_id", AUDIT_COLUMN)

@@ -44,3 +44,38 @@ def split_fields(text: Column | str) -> Column:
     """Split at every comma, keeping empty trailing fields; an empty field is null."""
     t = F.col(text) if isinstance(text, str) else text
     return F.transform(F.split(t, ",", -1), lambda x: F.nullif(x, F.lit("")))
+
+
+def read_landed_files(spark, path: str, recursive: bool = True) -> DataFrame:
+    """Landed CSV files under ``path`` as a line table with exact line numbers.
+
+    Files are read as splittable text (lines end at ``\\n``; a carriage
+    return stays part of its line), so a large file is read by many tasks.
+    A line's number is its position within its file split plus the number of
+    lines in the file's earlier splits: lines are counted per split (one row
+    per split), summed in split order per file, and added back through a
+    size-checked join.  ``arrived_at`` is the file's modification time.  A
+    byte-order mark opening a file is dropped by the reader; it can only sit
+    on the header line, which loads ignore.
+    """
+    from layerhouse.operators.joins import lookup_join
+
+    reader = spark.read.option("lineSep", "\n")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    raw = reader.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_row"))
+    from pyspark.sql import Window
+
+    blocks = raw.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = lookup_join(raw, blocks.select("file_path", "_block", "_first", "_offset"),
+                           ["file_path", "_block"], "inner")
+    return numbered.select("file_path",
+                           (F.col("_row") - F.col("_first") + F.col("_offset") + 1).alias("line_no"),
+                           "line", "arrived_at")

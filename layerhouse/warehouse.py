@@ -102,7 +102,7 @@ class Warehouse:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace(layer)}` "
                            f"LOCATION '{self.location}/{layer}'")
 
-    def _create(self, layer: str, table: str, ddl: str) -> None:
+    def create_table(self, layer: str, table: str, ddl: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
         self.spark.sql(f"CREATE TABLE {self.name(layer, table)} ({ddl}) USING parquet "
                        f"OPTIONS (recursiveFileLookup 'true') "
@@ -116,14 +116,14 @@ class Warehouse:
         """
         self.ensure_namespaces()
         for spec in TABLES:
-            self._create(layer, spec.name, spec.ddl(with_audit=(layer == "silver")))
+            self.create_table(layer, spec.name, spec.ddl(with_audit=(layer == "silver")))
 
     def ensure_ops(self) -> None:
         """Create the run log, quarantine and ledger tables unless present."""
         self.ensure_namespaces()
         for table, schema in OPS_TABLES.items():
             if not self.exists(OPS, table):
-                self._create(OPS, table, _ddl(schema))
+                self.create_table(OPS, table, _ddl(schema))
 
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
