@@ -140,10 +140,10 @@ def customers_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = open_warehouse(spark, "customers-e2e")
     run_id = bronze.new_run_id()
     bronze.load_feed(wh, landed_lines(spark, data_dir), "cust_info", max_errors=None, run_id=run_id, step=1)
-    started = bronze.locallocal_now()
+    started = bronze.local_now()
     silver.load_silver_customers(wh, mode="overwrite")
     bronze.append_log(wh, run_id, [bronze.StepResult(
-        2, TABLES[0], "ok", started, bronze.locallocal_now(), None, None, message="silver crm_cust_info overwritten")])
+        2, TABLES[0], "ok", started, bronze.local_now(), None, None, message="silver crm_cust_info overwritten")])
     return wh.table("silver", "crm_cust_info")
 
 

@@ -27,10 +27,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def join_keys(df: DataFrame, on: Column, keys: DataFrame, how: str,
-              max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """``df`` semi- or anti-joined with ``keys`` on ``on``, broadcasting only a counted key set."""
-    keys = materialize(keys)
-    side = F.broadcast(keys) if keys.count() <= max_broadcast_keys else keys
+              max_broadcast_keys: int = MAX_BROADCAST_KEYS, key_count: int | None = None) -> DataFrame:
+    """``df`` semi- or anti-joined with ``keys`` on ``on``, broadcasting only a counted key set.
+
+    Pass ``key_count`` when ``keys`` is already stored and counted.
+    """
+    if key_count is None:
+        keys = materialize(keys)
+        key_count = keys.count()
+    side = F.broadcast(keys) if key_count <= max_broadcast_keys else keys
     return df.join(side, on, how)
 
 

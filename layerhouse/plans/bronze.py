@@ -211,7 +211,7 @@ def pending_files(wh: Warehouse, lines: DataFrame, feed: str, target: str) -> Da
 
 
 def apply_files(wh: Warehouse, lines: DataFrame, feed: str, target: str, run_id: str,
-                files: DataFrame | None = None) -> DataFrame:
+                files: DataFrame | None = None, file_count: int | None = None) -> DataFrame:
     """Type the lines of the pending files of ``feed``; quarantine their rejects per file.
 
     Returns the classified lines of those files.  Quarantine rows are written
@@ -220,9 +220,12 @@ def apply_files(wh: Warehouse, lines: DataFrame, feed: str, target: str, run_id:
     from layerhouse.operators.joins import join_keys
 
     spec = feed_spec(feed)
-    files = files if files is not None else pending_files(wh, lines, feed, target)
+    if files is None:
+        files = pending_files(wh, lines, feed, target)
+        file_count = None
     file_lines = join_keys(for_feed(lines, feed), F.col("file_path") == F.col("_pending"),
-                           files.select(F.col("file_path").alias("_pending")), "left_semi")
+                           files.select(F.col("file_path").alias("_pending")), "left_semi",
+                           key_count=file_count)
     classified = classify(data_lines(file_lines), spec, keep=("file_path", "line_no", "feed"))
     rejected = (classified.where(F.col("reject_reason").isNotNull())
                 .select(F.lit(run_id).alias("run_id"), F.lit(target).alias("table_name"),
@@ -266,12 +269,15 @@ def load_new_files(wh: Warehouse, lines: DataFrame, feeds=None, run_id: str | No
         started = local_now()
         target = f"bronze.{spec.name}"
         files = pending_files(wh, lines, spec.feed, target)
-        classified = apply_files(wh, lines, spec.feed, target, run_id, files)
-        accepted = classified.where(F.col("reject_reason").isNull())
-        wh.write_per_file(accepted, "bronze", spec.name, ["file_path"])
+        file_count = files.count()
+        if file_count == 0:
+            continue
+        classified = apply_files(wh, lines, spec.feed, target, run_id, files, file_count)
+        obs = Observation(f"files_{spec.feed}_{uuid.uuid4().hex[:8]}")
+        counted = classified.observe(obs, F.count_if(F.col("reject_reason").isNull()).alias("a"),
+                                     F.count_if(F.col("reject_reason").isNotNull()).alias("r"))
+        wh.write_per_file(counted.where(F.col("reject_reason").isNull()), "bronze", spec.name, ["file_path"])
         record_files(wh, files, classified, spec.feed, target, run_id)
-        counts = wh.ledger().where((F.col("run_id") == run_id) & (F.col("target") == target)).agg(
-            F.sum("rows_accepted").alias("a"), F.sum("rows_rejected").alias("r")).first()
         append_log(wh, run_id, [StepResult(step, spec, "ok", started, local_now(),
-                                           int(counts["a"] or 0), int(counts["r"] or 0))])
+                                           int(obs.get["a"]), int(obs.get["r"]))])
     return wh.ledger().where(F.col("run_id") == run_id)

@@ -133,7 +133,10 @@ def upsert_customers(wh: Warehouse, lines: DataFrame, run_id: str | None = None)
     wh.ensure_ops()
     _ensure_current_versions(wh)
     files = bronze.pending_files(wh, lines, "cust_info", target)
-    classified = bronze.apply_files(wh, lines, "cust_info", target, run_id, files)
+    file_count = files.count()
+    if file_count == 0:
+        return wh.table("silver", "crm_cust_info")
+    classified = bronze.apply_files(wh, lines, "cust_info", target, run_id, files, file_count)
     incoming = (classified.where(F.col("reject_reason").isNull()).select(*CUSTOMER_COLUMNS)
                 .withColumn(AUDIT_COLUMN, F.localtimestamp()))
     current = wh.table("ops", CURRENT_VERSIONS_TABLE)
