@@ -1,14 +1,12 @@
 """Loading the raw (bronze) layer from landed feed lines.
 
-Each feed load is two passes over the feed's lines and no shuffle:
-
-1. split and type every data line, append the rejected ones to the
-   quarantine table, and count accepted and rejected lines on the way with
-   ``DataFrame.observe`` (no separate counting job);
-2. if the feed has files and the rejects stay within ``max_errors``, write the
-   accepted rows as a new version of the raw table and switch the table to it.
-
-A feed with too many rejects or no file fails and its table keeps its old
+A full feed load reads the feed's lines once and never shuffles: every
+data line is split and typed, and the typed lines are written into a new
+version folder of the raw table, split into an accepted and a rejected part,
+while ``DataFrame.observe`` counts lines and outcomes in the same job.  The
+rejected part goes to the quarantine table; the table is switched to the
+accepted part only when the feed has files and its rejects stay within
+``max_errors``.  A feed with too many rejects or no file fails and its table keeps its old
 rows.  ``load_bronze`` runs the six feeds in fixed order (CRM, then ERP),
 stops at the first failure, marks later feeds skipped and records every step
 in the run log.
@@ -67,36 +65,18 @@ def classified_feed(lines: DataFrame, feed: str) -> DataFrame:
     return classify(data_lines(for_feed(lines, feed)), spec, keep=("file_path", "line_no", "feed"))
 
 
-def quarantine(wh: Warehouse, classified: DataFrame, spec: TableSpec, run_id: str,
-               observation: Observation | None = None) -> None:
-    """Append the rejected lines of ``classified`` to the quarantine table.
-
-    With an ``observation``, the accepted and rejected lines are counted on
-    the way, within the same job.
-    """
-    src = classified
-    if observation is not None:
-        src = classified.observe(
-            observation,
-            F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
-            F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-        )
-    rejected = (src.where(F.col("reject_reason").isNotNull())
-                .select(F.lit(run_id).alias("run_id"), F.lit(spec.name).alias("table_name"),
-                        "file_path", "line_no", "feed", "reject_reason", "line"))
-    wh.ensure_ops()
-    wh.append(rejected, "ops", REJECTS_TABLE)
-
-
 def load_feed(wh: Warehouse, lines: DataFrame, feed: str, max_errors: int | None = DEFAULT_MAX_ERRORS,
               run_id: str | None = None, step: int = 1, log: bool = True) -> StepResult:
     """Fully reload the raw table of ``feed`` from all its landed files.
 
-    Rejected lines are quarantined with file, line number and reason.  With
-    more than ``max_errors`` rejects (``None``: no limit), or when the feed
-    has no file, the load fails and the table keeps its rows.  A run-log row
-    is appended either way.  Raises ``FeedLoadError`` or the Spark error on
-    failure, after logging it.
+    One pass types every data line and writes it into a new version folder of
+    the table, split by outcome; the lines and outcomes are counted on the
+    way.  The rejected part is appended to the quarantine with file, line
+    number and reason.  With more than ``max_errors`` rejects (``None``: no
+    limit), or when the feed has no file, the load fails and the table keeps
+    its rows; otherwise the table is switched to the accepted part.  A
+    run-log row is appended either way.  Raises ``FeedLoadError`` or the
+    Spark error on failure, after logging it.
     """
     spec = feed_spec(feed)
     run_id = run_id or new_run_id()
@@ -105,22 +85,32 @@ def load_feed(wh: Warehouse, lines: DataFrame, feed: str, max_errors: int | None
     seen = Observation(f"lines_{feed}_{uuid.uuid4().hex[:8]}")
     rejected = 0
     try:
-        feed_lines = for_feed(lines, feed)
-        counted = feed_lines.observe(seen, F.count(F.lit(1)).alias("lines"))
-        classified = classify(data_lines(counted), spec, keep=("file_path", "line_no", "feed"))
-        quarantine(wh, classified, spec, run_id, obs)
-        m = obs.get
-        accepted, rejected = int(m["accepted"]), int(m["rejected"])
-        has_file = int(seen.get["lines"]) > 0
-        if not has_file:
+        feed_lines = for_feed(lines, feed).observe(seen, F.count(F.lit(1)).alias("lines"))
+        classified = classify(data_lines(feed_lines), spec, keep=("file_path", "line_no", "feed"))
+        bad = F.col("reject_reason").isNotNull()
+        staged = (classified
+                  .observe(obs, F.count_if(~bad).alias("accepted"), F.count_if(bad).alias("rejected"))
+                  .withColumn("line", F.when(bad, F.col("line")))
+                  .withColumn("outcome", F.when(bad, F.lit("rejected")).otherwise(F.lit("accepted"))))
+        version = wh.new_version("bronze", spec.name)
+        staged.write.partitionBy("outcome").mode("errorifexists").parquet(version)
+        accepted, rejected = int(obs.get["accepted"]), int(obs.get["rejected"])
+        if rejected:
+            rows = wh.spark.read.parquet(f"{version}/outcome=rejected")
+            wh.ensure_ops()
+            wh.append(rows.select(F.lit(run_id).alias("run_id"), F.lit(spec.name).alias("table_name"),
+                                  "file_path", "line_no", "feed", "reject_reason", "line"),
+                      "ops", REJECTS_TABLE)
+        if int(seen.get["lines"]) == 0:
             raise FeedLoadError(f"no landed file named {spec.file_name}", "FEED_NOT_FOUND", "42K03")
         if max_errors is not None and rejected > max_errors:
             raise FeedLoadError(
                 f"{rejected} rejected lines in {spec.file_name} exceed the limit of {max_errors}",
                 "TOO_MANY_REJECTS", "22000")
-        accepted_rows = (classify(data_lines(feed_lines), spec, keep=("file_path", "line_no", "feed"))
-                         .where(F.col("reject_reason").isNull()).select(*spec.column_names))
-        wh.overwrite(accepted_rows, "bronze", spec.name)
+        if accepted:
+            wh.point_to("bronze", spec.name, f"{version}/outcome=accepted")
+        else:
+            wh.overwrite(wh.table("bronze", spec.name).limit(0), "bronze", spec.name)
         result = StepResult(step, spec, "ok", started, local_now(), accepted, rejected)
     except FeedLoadError as e:
         if log:

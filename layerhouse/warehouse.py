@@ -79,6 +79,15 @@ class Warehouse:
     def name(self, layer: str, table: str) -> str:
         return f"`{self.namespace(layer)}`.`{table}`"
 
+    def new_version(self, layer: str, table: str) -> str:
+        """A fresh folder for a new version of the table's rows."""
+        return self._new_version(layer, table)
+
+    def point_to(self, layer: str, table: str, path: str) -> None:
+        """Switch the table to the rows stored at ``path`` (a catalog-only change)."""
+        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{table}")
+
     def _new_version(self, layer: str, table: str) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         return f"{self.location}/{layer}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
@@ -145,8 +154,7 @@ class Warehouse:
         """
         path = self._new_version(layer, table)
         self._conformed(df, layer, table).write.mode("errorifexists").parquet(path)
-        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{path}'")
-        self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{table}")
+        self.point_to(layer, table, path)
 
     def table_location(self, layer: str, table: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()
