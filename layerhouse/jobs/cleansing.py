@@ -109,3 +109,13 @@ def dedupe_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUPE_SALES_LINES_SQL = """
 SELECT DISTINCT * FROM crm_sales_details
 """
+
+
+def customers_with_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw customer rows that carry a business key, the input of version ranking."""
+    return versions.require_keys(read_table(spark, data_dir, "crm_cust_info"), ["cst_id"])
+
+
+CUSTOMERS_WITH_ID_SQL = """
+SELECT * FROM crm_cust_info WHERE cst_id IS NOT NULL
+"""
