@@ -62,14 +62,24 @@ def rows_without_match(df: DataFrame, key: str, reference: DataFrame, ref_key: s
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def lookup_join(fact: DataFrame, dim: DataFrame, on: Column | str | list, how: str = "left",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+class StoredTable:
+    """A DataFrame computed once into the shared checkpoint folder, with its row count."""
+
+    def __init__(self, df: DataFrame):
+        self.df = materialize(df)
+        self.rows = self.df.count()
+
+
+def lookup_join(fact: DataFrame, dim: DataFrame | StoredTable, on: Column | str | list, how: str = "left",
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS, columns: list | None = None) -> DataFrame:
     """Join a fact table to a dimension, broadcasting the dimension only once counted small.
 
-    The dimension is stored once in the shared checkpoint folder and counted;
-    above ``max_broadcast_rows`` it is joined by shuffle, where adaptive
-    execution splits the partitions of hot fact keys.
+    The dimension is stored in the shared checkpoint folder and counted
+    (pass a ``StoredTable`` to reuse one); above ``max_broadcast_rows`` it is
+    joined by shuffle, where adaptive execution splits the partitions of hot
+    fact keys.  ``columns`` narrows the dimension before the join.
     """
-    dim = materialize(dim)
-    side = F.broadcast(dim) if dim.count() <= max_broadcast_rows else dim
+    stored = dim if isinstance(dim, StoredTable) else StoredTable(dim)
+    side = stored.df.select(*columns) if columns else stored.df
+    side = F.broadcast(side) if stored.rows <= max_broadcast_rows else side
     return fact.join(side, on, how)

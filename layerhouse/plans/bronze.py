@@ -161,15 +161,18 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = DEFAUL
     run_id = run_id or new_run_id()
     wh.ensure_ops()
     failure: BaseException | None = None
+    skipped: list[StepResult] = []
     for step, spec in enumerate(TABLES, start=1):
         if failure is not None:
             now = local_now()
-            append_log(wh, run_id, [StepResult(step, spec, "skipped", now, now, None, None)])
+            skipped.append(StepResult(step, spec, "skipped", now, now, None, None))
             continue
         try:
             load_feed(wh, lines, spec.feed, max_errors, run_id, step)
         except (FeedLoadError, PySparkException) as e:
             failure = e
+    if skipped:
+        append_log(wh, run_id, skipped)
     if failure is not None and on_error == "raise":
         raise failure
     return wh.log().where(F.col("run_id") == run_id)
