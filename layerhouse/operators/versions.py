@@ -35,18 +35,44 @@ def order_columns(order: Sequence[str]) -> list[Column]:
             for o in order]
 
 
+def _window_rank(df: DataFrame, keys: Sequence[str], order: Sequence[str], rank_column: str) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order_columns(order))
+    return require_keys(df, keys).withColumn(rank_column, F.row_number().over(w))
+
+
 def rank_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  rank_column: str = RANK_COLUMN) -> DataFrame:
-    """Number each key's rows 1, 2, ... in ``order``; rows without a key are dropped."""
+                  rank_column: str = RANK_COLUMN, partitions: int | None = None) -> DataFrame:
+    """Number each key's rows 1, 2, ... in ``order``; rows without a key are dropped.
+
+    A plain window would sort all rows of a key in one task.  Here the rows
+    are range-partitioned on the key and the order together, so a key with a
+    third of all rows spreads over many tasks.  Within a partition the rows
+    are sorted and numbered by position; each row's rank adds the number of
+    rows of its key in earlier partitions, taken from a small per-partition,
+    per-key count (one row per key and partition it spans).
+    """
     kept = require_keys(df, keys)
-    w = Window.partitionBy(*keys).orderBy(*order_columns(order))
-    return kept.withColumn(rank_column, F.row_number().over(w))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(k).asc_nulls_last() for k in keys] + order_columns(order)
+    placed = (kept.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    segments = placed.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    segments = segments.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    joined = placed.join(segments.drop("_n"), ["_part", *keys])
+    rank = (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int")
+    return joined.select(*df.columns, rank.alias(rank_column))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep one whole row per non-null key: the first in ``order``."""
+    """Keep one whole row per non-null key: the first in ``order``.
+
+    ``row_number() = 1`` over a window is planned as a ``WindowGroupLimit`` on
+    both sides of the shuffle, so each task sends at most one row per key.
+    """
     rank = "__version_rank"
-    return rank_versions(df, keys, order, rank).where(F.col(rank) == 1).drop(rank)
+    return _window_rank(df, keys, order, rank).where(F.col(rank) == 1).drop(rank)
 
 
 def require_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
