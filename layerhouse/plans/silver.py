@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerhouse.operators.cleanse import CUSTOMER_COLUMNS, clean_customers
-from layerhouse.specs import AUDIT_COLUMN, TABLES
+from layerhouse.specs import AUDIT_COLUMN, TABLES, table_spec
 from layerhouse.warehouse import Warehouse
 
 
@@ -60,7 +60,6 @@ def reconcile_customers(raw: DataFrame, silver: DataFrame) -> DataFrame:
         F.count_if(F.col("in_raw") & F.col("in_silver").isNull()).alias("missing_id"),
         F.count_if(F.col("in_silver") & F.col("in_raw").isNull()).alias("extra_id"),
         F.count_if(F.col("n") > 1).alias("repeated_id"),
-        F.count_if(F.col("in_raw")).alias("raw_ids"),
     )
     trimmed = ((F.col("cst_firstname") != F.trim("cst_firstname"))
                | (F.col("cst_lastname") != F.trim("cst_lastname")))
@@ -72,12 +71,14 @@ def reconcile_customers(raw: DataFrame, silver: DataFrame) -> DataFrame:
         .alias("bad_gender"),
         F.count_if(F.coalesce(trimmed, F.lit(False))).alias("untrimmed_name"),
     )
-    names = ["missing_id", "extra_id", "repeated_id", "null_id", "bad_marital", "bad_gender", "untrimmed_name"]
-    wide = id_checks.crossJoin(row_checks)
-    stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("violations"))
-                                  for n in names]))
-    return wide.select(stacked.alias("c"), F.col("raw_ids").cast("bigint").alias("raw_ids")).select(
-        "c.check_name", "c.violations", "raw_ids")
+    def stacked(df: DataFrame, names: list[str]) -> DataFrame:
+        pairs = [F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("violations")) for n in names]
+        return df.select(F.explode(F.array(*pairs)).alias("c")).select("c.*")
+
+    raw_ids = raw.select(F.count_distinct("cst_id")).scalar()
+    checks = (stacked(id_checks, ["missing_id", "extra_id", "repeated_id"])
+              .unionByName(stacked(row_checks, ["null_id", "bad_marital", "bad_gender", "untrimmed_name"])))
+    return checks.select("check_name", "violations", raw_ids.cast("bigint").alias("raw_ids"))
 
 
 # Companion of the cleaned customer table: the raw values of the version each
@@ -89,9 +90,8 @@ def _ensure_current_versions(wh: Warehouse) -> None:
     """Seed the raw companion from the cleaned table's source on first use."""
     if wh.exists("ops", CURRENT_VERSIONS_TABLE):
         return
-    spec_ddl = ", ".join(f"`{c}` {t.upper()}" for c, t in
-                         zip(CUSTOMER_COLUMNS, ("bigint", "string", "string", "string", "string", "string", "date")))
-    wh.create_table("ops", CURRENT_VERSIONS_TABLE, f"{spec_ddl}, `{AUDIT_COLUMN}` TIMESTAMP_NTZ")
+    ddl = table_spec("crm_cust_info").ddl(with_audit=False)
+    wh.create_table("ops", CURRENT_VERSIONS_TABLE, f"{ddl}, `{AUDIT_COLUMN}` TIMESTAMP_NTZ")
     from layerhouse.operators.versions import latest_customer_versions
     raw = latest_customer_versions(wh.table("bronze", "crm_cust_info").select(*CUSTOMER_COLUMNS))
     stamps = wh.table("silver", "crm_cust_info").select("cst_id", AUDIT_COLUMN)

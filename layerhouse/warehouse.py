@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerhouse.specs import AUDIT_COLUMN, LAYERS, OPS, TABLES, table_spec
+from layerhouse.specs import LAYERS, OPS, TABLES
 
 LOG_TABLE = "load_log"
 REJECTS_TABLE = "load_rejects"
@@ -137,9 +137,6 @@ class Warehouse:
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
 
-    def columns(self, layer: str, table: str) -> list[str]:
-        return [f.name for f in self.table(layer, table).schema.fields]
-
     # ----- writes --------------------------------------------------------
     def _conformed(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         schema = self.table(layer, table).schema
@@ -230,6 +227,3 @@ class Warehouse:
         return self.spark.createDataFrame(
             rows, "table_name string, position int, column_name string, data_type string")
 
-
-def silver_columns(table: str) -> list[str]:
-    return [*table_spec(table).column_names, AUDIT_COLUMN]
