@@ -1,15 +1,15 @@
 """Loading the raw (bronze) layer from landed feed lines.
 
-A full feed load reads the feed's lines once and never shuffles: every
-data line is split and typed, and the typed lines are written into a new
-version folder of the raw table, split into an accepted and a rejected part,
-while ``DataFrame.observe`` counts lines and outcomes in the same job.  The
-rejected part goes to the quarantine table; the table is switched to the
-accepted part only when the feed has files and its rejects stay within
-``max_errors``.  A feed with too many rejects or no file fails and its table keeps its old
-rows.  ``load_bronze`` runs the six feeds in fixed order (CRM, then ERP),
-stops at the first failure, marks later feeds skipped and records every step
-in the run log.
+A feed load reads the landed lines once and never shuffles: every data
+line is split and typed, and the typed lines are written into a new version
+folder, split by outcome, while ``DataFrame.observe`` counts lines and
+outcomes in the same job.  The rejected part goes to the quarantine table;
+the raw table is switched to the accepted part only when the feed has files
+and its rejects stay within ``max_errors``.  A feed with too many rejects or
+no file fails and its table keeps its old rows.  ``load_bronze`` types all
+six feeds in that single pass and commits them in fixed order (CRM, then
+ERP), stops at the first failure, marks later feeds skipped and records
+every step in the run log.
 """
 
 from __future__ import annotations
@@ -151,33 +151,98 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = DEFAUL
                 on_error: str = "raise", run_id: str | None = None) -> DataFrame:
     """Reload all six raw tables in fixed order and return this run's log rows.
 
-    The first failing feed ends the run: earlier tables stay loaded, the
-    failing one keeps its old rows and later ones are logged ``skipped``
-    without being tried.  ``on_error="raise"`` re-raises after logging;
-    ``"report"`` returns the log instead.
+    All feeds are typed in one pass over the landed lines and staged,
+    split by feed and outcome, while their lines and outcomes are counted.
+    The tables are then committed one by one in load order (CRM, then ERP):
+    a feed without files or with more than ``max_errors`` rejects fails,
+    keeps its old rows and ends the run; earlier tables stay loaded and later
+    ones are logged ``skipped`` and left untouched, their staged rows unused.
+    ``on_error="raise"`` re-raises after logging; ``"report"`` returns the
+    log instead.
     """
     if on_error not in ("raise", "report"):
         raise ValueError("on_error must be 'raise' or 'report'")
     run_id = run_id or new_run_id()
     wh.ensure_ops()
+    started = local_now()
     failure: BaseException | None = None
-    skipped: list[StepResult] = []
+    try:
+        stage, counts = stage_feeds(wh, lines)
+    except PySparkException as e:
+        stage, counts, failure = None, {}, e
+        append_log(wh, run_id, [StepResult(1, TABLES[0], "failed", started, local_now(), 0, 0,
+                                           e.getCondition() or "SPARK_ERROR", e.getSqlState(), str(e)[:1000])])
+    done: list[StepResult] = []
     for step, spec in enumerate(TABLES, start=1):
         if failure is not None:
-            now = local_now()
-            skipped.append(StepResult(step, spec, "skipped", now, now, None, None))
+            if step > 1 or stage is not None:
+                now = local_now()
+                done.append(StepResult(step, spec, "skipped", now, now, None, None))
             continue
-        try:
-            load_feed(wh, lines, spec.feed, max_errors, run_id, step)
-        except (FeedLoadError, PySparkException) as e:
-            failure = e
-    if skipped:
-        append_log(wh, run_id, skipped)
+        result = commit_feed(wh, stage, spec, counts[spec.feed], max_errors, run_id, step, started)
+        started = local_now()
+        append_log(wh, run_id, [result])
+        if result.status == "failed":
+            failure = FeedLoadError(result.message, result.error_condition, result.error_state)
+    if done:
+        append_log(wh, run_id, done)
     if failure is not None and on_error == "raise":
         raise failure
     return wh.log().where(F.col("run_id") == run_id)
 
 
+def stage_feeds(wh: Warehouse, lines: DataFrame) -> tuple[str, dict[str, dict[str, int]]]:
+    """Type every landed line of every feed in one job; return the stage folder and counts.
+
+    Counts per feed: ``lines`` (all lines, headers included), ``accepted``
+    and ``rejected`` data lines.
+    """
+    from layerhouse.sources.conform import classify_feeds
+    from layerhouse.sources.landed import feed_name
+
+    seen = Observation(f"lines_{uuid.uuid4().hex[:8]}")
+    outcomes = Observation(f"outcomes_{uuid.uuid4().hex[:8]}")
+    name = feed_name("file_path")
+    counted = lines.observe(seen, *[F.count_if(name == s.feed).alias(s.feed) for s in TABLES])
+    typed = classify_feeds(data_lines(counted), TABLES).where("known").drop("known")
+    bad = F.col("reject_reason").isNotNull()
+    metrics = []
+    for s in TABLES:
+        mine = F.col("feed") == s.feed
+        metrics += [F.count_if(mine & ~bad).alias(f"{s.feed}.accepted"), F.count_if(mine & bad).alias(f"{s.feed}.rejected")]
+    staged = (typed.observe(outcomes, *metrics)
+              .withColumn("line", F.when(bad, F.col("line")))
+              .withColumn("outcome", F.when(bad, F.lit("rejected")).otherwise(F.lit("accepted"))))
+    stage = wh.new_version("bronze", "_feeds")
+    staged.write.partitionBy("feed", "outcome").mode("errorifexists").parquet(stage)
+    m, n = outcomes.get, seen.get
+    counts = {s.feed: {"lines": int(n[s.feed]), "accepted": int(m[f"{s.feed}.accepted"]),
+                       "rejected": int(m[f"{s.feed}.rejected"])} for s in TABLES}
+    return stage, counts
+
+
+def commit_feed(wh: Warehouse, stage: str, spec: TableSpec, counts: dict[str, int], max_errors: int | None,
+                run_id: str, step: int, started: dt.datetime) -> StepResult:
+    """Quarantine a staged feed's rejects and switch its table to the accepted rows, if it passes."""
+    accepted, rejected = counts["accepted"], counts["rejected"]
+    if rejected:
+        rows = wh.spark.read.parquet(f"{stage}/feed={spec.feed}/outcome=rejected")
+        wh.append(rows.select(F.lit(run_id).alias("run_id"), F.lit(spec.name).alias("table_name"),
+                              "file_path", "line_no", F.lit(spec.feed).alias("feed"), "reject_reason", "line"),
+                  "ops", REJECTS_TABLE)
+    if counts["lines"] == 0:
+        return StepResult(step, spec, "failed", started, local_now(), 0, rejected, "FEED_NOT_FOUND", "42K03",
+                          f"no landed file named {spec.file_name}")
+    if max_errors is not None and rejected > max_errors:
+        return StepResult(step, spec, "failed", started, local_now(), 0, rejected, "TOO_MANY_REJECTS", "22000",
+                          f"{rejected} rejected lines in {spec.file_name} exceed the limit of {max_errors}")
+    if accepted:
+        wh.point_to("bronze", spec.name, f"{stage}/feed={spec.feed}/outcome=accepted")
+    else:
+        wh.overwrite(wh.table("bronze", spec.name).limit(0), "bronze", spec.name)
+    return StepResult(step, spec, "ok", started, local_now(), accepted, rejected)
+
+
 def run_summary(log: DataFrame) -> DataFrame:
     """One row per run: steps by status, row totals and the run's elapsed seconds."""
     return (log.groupBy("run_id").agg(

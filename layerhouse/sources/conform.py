@@ -102,3 +102,38 @@ def classify_all(data: DataFrame, specs, keep: tuple[str, ...] = ("file_path", "
     known = F.col("feed").isin([s.feed for s in specs])
     return with_fields.select(*keep, reason.alias("reject_reason"), F.col("text").alias("line"),
                               known.alias("known"))
+
+
+def classify_feeds(data: DataFrame, specs, keep: tuple[str, ...] = ("file_path", "line_no", "feed")) -> DataFrame:
+    """Type the data lines of several feeds in one pass.
+
+    The result holds the union of the tables' columns (a column shared by two
+    tables has one type in both), each filled only on lines of a feed whose
+    table has it and that pass every check, plus ``reject_reason``, ``line``
+    and ``known`` as in ``classify_all``.
+    """
+    with_fields = data.withColumn("_fields", F.split("text", ",", -1))
+    reason = None
+    values: dict[str, list[tuple[str, Column]]] = {}
+    types: dict[str, str] = {}
+    for spec in specs:
+        typed, r = typed_columns(F.col("_fields"), spec)
+        reason = (F.when(F.col("feed") == spec.feed, r) if reason is None
+                  else reason.when(F.col("feed") == spec.feed, r))
+        for (name, sql_type), value in zip(spec.columns, typed):
+            if types.setdefault(name, sql_type) != sql_type:
+                raise ValueError(f"column {name} has two types")
+            values.setdefault(name, []).append((spec.feed, value))
+    known = F.col("feed").isin([s.feed for s in specs])
+    checked = with_fields.select(*keep, "_fields", reason.alias("reject_reason"), F.col("text").alias("line"),
+                                 known.alias("known"))
+    out = []
+    for name, options in values.items():
+        col = None
+        for feed, _value in options:
+            spec = next(s for s in specs if s.feed == feed)
+            i = spec.column_names.index(name)
+            value, _ok = _typed(F.nullif(F.get(F.col("_fields"), i), F.lit("")), spec.columns[i][1])
+            col = (F.when(F.col("feed") == feed, value) if col is None else col.when(F.col("feed") == feed, value))
+        out.append(F.when(F.col("reject_reason").isNull(), col).alias(name))
+    return checked.select(*keep, *out, "reject_reason", "line", "known")

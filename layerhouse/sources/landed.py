@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 def feed_name(file_path: Column | str) -> Column:
     """File name without folders and without ``.csv``: the feed it belongs to."""
     p = F.col(file_path) if isinstance(file_path, str) else file_path
-    return F.regexp_replace(F.regexp_extract(p, r"([^/]*)\z", 1), r"\.csv\z", "")
+    name = F.substring_index(p, "/", -1)
+    return F.when(name.endswith(".csv"), F.substring(name, F.lit(1), F.length(name) - 4)).otherwise(name)
 
 
 def for_feed(lines: DataFrame, feed: str) -> DataFrame:
@@ -33,7 +34,8 @@ def data_lines(lines: DataFrame) -> DataFrame:
     ``text`` is the line without one trailing carriage return; headers
     (``line_no`` 1) and lines empty after that are dropped.
     """
-    text = F.regexp_replace("line", r"\r\z", "")
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
     return (lines.where(F.col("line_no") > 1)
             .withColumn("text", text)
             .where(F.col("text") != "")
