@@ -198,26 +198,27 @@ def stage_feeds(wh: Warehouse, lines: DataFrame) -> tuple[str, dict[str, dict[st
     and ``rejected`` data lines.
     """
     from layerhouse.sources.conform import classify_feeds
-    from layerhouse.sources.landed import feed_name
+    from layerhouse.sources.landed import with_text
 
-    seen = Observation(f"lines_{uuid.uuid4().hex[:8]}")
     outcomes = Observation(f"outcomes_{uuid.uuid4().hex[:8]}")
-    name = feed_name("file_path")
-    counted = lines.observe(seen, *[F.count_if(name == s.feed).alias(s.feed) for s in TABLES])
-    typed = classify_feeds(data_lines(counted), TABLES).where("known").drop("known")
+    read = with_text(lines).withColumn("_data", (F.col("line_no") > 1) & (F.col("text") != ""))
+    typed = classify_feeds(read, TABLES, keep=("file_path", "line_no", "feed", "_data"))
     bad = F.col("reject_reason").isNotNull()
+    data = F.col("_data")
     metrics = []
     for s in TABLES:
         mine = F.col("feed") == s.feed
-        metrics += [F.count_if(mine & ~bad).alias(f"{s.feed}.accepted"), F.count_if(mine & bad).alias(f"{s.feed}.rejected")]
+        metrics += [F.count_if(mine).alias(f"{s.feed}.lines"),
+                    F.count_if(mine & data & ~bad).alias(f"{s.feed}.accepted"),
+                    F.count_if(mine & data & bad).alias(f"{s.feed}.rejected")]
     staged = (typed.observe(outcomes, *metrics)
+              .where(data & F.col("known")).drop("_data", "known")
               .withColumn("line", F.when(bad, F.col("line")))
               .withColumn("outcome", F.when(bad, F.lit("rejected")).otherwise(F.lit("accepted"))))
     stage = wh.new_version("bronze", "_feeds")
     staged.write.partitionBy("feed", "outcome").mode("errorifexists").parquet(stage)
-    m, n = outcomes.get, seen.get
-    counts = {s.feed: {"lines": int(n[s.feed]), "accepted": int(m[f"{s.feed}.accepted"]),
-                       "rejected": int(m[f"{s.feed}.rejected"])} for s in TABLES}
+    m = outcomes.get
+    counts = {s.feed: {k: int(m[f"{s.feed}.{k}"]) for k in ("lines", "accepted", "rejected")} for s in TABLES}
     return stage, counts
 
 

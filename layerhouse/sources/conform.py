@@ -23,49 +23,64 @@ from layerhouse.specs import STRING_LIMIT, TableSpec
 
 REJECT_REASONS = ("field_count", "type", "length")
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+# Text patterns of convertible values (SQL string literals: backslashes doubled).
+_INTEGER = "^[+-]?[0-9]+$"
+_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_TIMESTAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\\\\.[0-9]+)?)?$"
 
+# Each expression below is SQL text handed to Spark in one call, so building
+# the typing of a wide table costs one parse per column instead of thousands
+# of calls from Python; Spark plans it exactly as the equivalent Column code.
 
-def _typed(field: Column, sql_type: str) -> tuple[Column, Column | None]:
-    """(typed value, convertible?) for one raw field; strings need no check."""
-    if sql_type == "string":
-        return field, None
-    t = F.trim(field)
+
+def _raw_sql(i: int, fields: str = "_fields") -> str:
+    """Field ``i`` (from 0) of the split line; an empty field is null."""
+    return f"nullif(get({fields}, {i}), '')"
+
+
+def _value_sql(raw: str, sql_type: str) -> str | None:
+    """Typed value of a raw field, null when it does not convert; None for strings."""
+    t = f"trim({raw})"
     if sql_type in ("bigint", "int"):
-        value = F.when(t.rlike(_INTEGER), t.try_cast(sql_type))
-    elif sql_type == "date":
-        value = F.when(t.rlike(_DATE), F.try_to_date(t, "yyyy-MM-dd"))
-    elif sql_type == "timestamp_ntz":
-        day_ok = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd").isNotNull()
-        value = F.when(t.rlike(_TIMESTAMP) & day_ok, t.try_cast("timestamp_ntz"))
-    else:
-        raise ValueError(f"unsupported column type {sql_type}")
-    return value, field.isNull() | value.isNotNull()
+        return f"CASE WHEN {t} RLIKE '{_INTEGER}' THEN try_cast({t} AS {sql_type}) END"
+    if sql_type == "date":
+        return f"CASE WHEN {t} RLIKE '{_DATE}' THEN try_to_date({t}, 'yyyy-MM-dd') END"
+    if sql_type == "timestamp_ntz":
+        day_ok = f"try_to_date(substring({t}, 1, 10), 'yyyy-MM-dd') IS NOT NULL"
+        return f"CASE WHEN {t} RLIKE '{_TIMESTAMP}' AND {day_ok} THEN try_cast({t} AS timestamp_ntz) END"
+    if sql_type == "string":
+        return None
+    raise ValueError(f"unsupported column type {sql_type}")
+
+
+def reason_sql(spec: TableSpec, fields: str = "_fields") -> str:
+    """SQL for the first rule a split line breaks against ``spec``, else null."""
+    type_ok, too_long = [], []
+    for i, (_, sql_type) in enumerate(spec.columns):
+        raw = _raw_sql(i, fields)
+        value = _value_sql(raw, sql_type)
+        if value is None:
+            too_long.append(f"coalesce(char_length({raw}) > {STRING_LIMIT}, false)")
+        else:
+            type_ok.append(f"({raw} IS NULL OR ({value}) IS NOT NULL)")
+    return (f"CASE WHEN size({fields}) <> {len(spec.columns)} THEN 'field_count' "
+            f"WHEN NOT ({' AND '.join(type_ok) or 'true'}) THEN 'type' "
+            f"WHEN {' OR '.join(too_long) or 'false'} THEN 'length' END")
+
+
+def value_sql(spec: TableSpec, i: int, fields: str = "_fields") -> str:
+    """SQL for the typed value of column ``i`` of ``spec``; strings pass as delivered."""
+    raw = _raw_sql(i, fields)
+    return _value_sql(raw, spec.columns[i][1]) or raw
 
 
 def typed_columns(fields: Column, spec: TableSpec) -> tuple[list[Column], Column]:
-    """Typed value columns (named as the table's, unguarded) and the reject reason column."""
-    values, type_ok, too_long = [], [], []
-    for i, (name, sql_type) in enumerate(spec.columns):
-        raw = F.nullif(F.get(fields, i), F.lit(""))
-        value, ok = _typed(raw, sql_type)
-        values.append((name, value))
-        if ok is not None:
-            type_ok.append(ok)
-        else:
-            too_long.append(F.char_length(raw) > STRING_LIMIT)
-    all_typed = F.lit(True)
-    for ok in type_ok:
-        all_typed = all_typed & ok
-    any_long = F.lit(False)
-    for c in too_long:
-        any_long = any_long | F.coalesce(c, F.lit(False))
-    reason = (F.when(F.size(fields) != len(spec.columns), F.lit("field_count"))
-              .when(~all_typed, F.lit("type"))
-              .when(any_long, F.lit("length")))
-    return [v.alias(n) for n, v in values], reason
+    """Typed value columns (named as the table's, unguarded) and the reject reason column.
+
+    ``fields`` must be the column ``_fields`` holding the split line.
+    """
+    return ([F.expr(value_sql(spec, i)).alias(n) for i, n in enumerate(spec.column_names)],
+            F.expr(reason_sql(spec)))
 
 
 def classify(data: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
@@ -94,13 +109,9 @@ def classify_all(data: DataFrame, specs, keep: tuple[str, ...] = ("file_path", "
     reason and ``known`` false.
     """
     with_fields = data.withColumn("_fields", F.split("text", ",", -1))
-    reason = None
-    for spec in specs:
-        _, r = typed_columns(F.col("_fields"), spec)
-        reason = (F.when(F.col("feed") == spec.feed, r) if reason is None
-                  else reason.when(F.col("feed") == spec.feed, r))
+    reason = "CASE feed " + " ".join(f"WHEN '{s.feed}' THEN {reason_sql(s)}" for s in specs) + " END"
     known = F.col("feed").isin([s.feed for s in specs])
-    return with_fields.select(*keep, reason.alias("reject_reason"), F.col("text").alias("line"),
+    return with_fields.select(*keep, F.expr(reason).alias("reject_reason"), F.col("text").alias("line"),
                               known.alias("known"))
 
 
@@ -113,27 +124,17 @@ def classify_feeds(data: DataFrame, specs, keep: tuple[str, ...] = ("file_path",
     and ``known`` as in ``classify_all``.
     """
     with_fields = data.withColumn("_fields", F.split("text", ",", -1))
-    reason = None
-    values: dict[str, list[tuple[str, Column]]] = {}
+    reason = "CASE feed " + " ".join(f"WHEN '{s.feed}' THEN {reason_sql(s)}" for s in specs) + " END"
+    values: dict[str, list[str]] = {}
     types: dict[str, str] = {}
     for spec in specs:
-        typed, r = typed_columns(F.col("_fields"), spec)
-        reason = (F.when(F.col("feed") == spec.feed, r) if reason is None
-                  else reason.when(F.col("feed") == spec.feed, r))
-        for (name, sql_type), value in zip(spec.columns, typed):
+        for i, (name, sql_type) in enumerate(spec.columns):
             if types.setdefault(name, sql_type) != sql_type:
                 raise ValueError(f"column {name} has two types")
-            values.setdefault(name, []).append((spec.feed, value))
+            values.setdefault(name, []).append(f"WHEN '{spec.feed}' THEN {value_sql(spec, i)}")
     known = F.col("feed").isin([s.feed for s in specs])
-    checked = with_fields.select(*keep, "_fields", reason.alias("reject_reason"), F.col("text").alias("line"),
-                                 known.alias("known"))
-    out = []
-    for name, options in values.items():
-        col = None
-        for feed, _value in options:
-            spec = next(s for s in specs if s.feed == feed)
-            i = spec.column_names.index(name)
-            value, _ok = _typed(F.nullif(F.get(F.col("_fields"), i), F.lit("")), spec.columns[i][1])
-            col = (F.when(F.col("feed") == feed, value) if col is None else col.when(F.col("feed") == feed, value))
-        out.append(F.when(F.col("reject_reason").isNull(), col).alias(name))
+    checked = with_fields.select(*keep, "_fields", F.expr(reason).alias("reject_reason"),
+                                 F.col("text").alias("line"), known.alias("known"))
+    out = [F.expr(f"CASE WHEN reject_reason IS NULL THEN CASE feed {' '.join(v)} END END").alias(n)
+           for n, v in values.items()]
     return checked.select(*keep, *out, "reject_reason", "line", "known")

@@ -28,18 +28,20 @@ def for_feed(lines: DataFrame, feed: str) -> DataFrame:
     return lines.where((F.col("file_path") == name) | F.col("file_path").endswith("/" + name))
 
 
+def with_text(lines: DataFrame) -> DataFrame:
+    """Every landed line with ``feed`` and ``text``, the line without one trailing carriage return."""
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+    return lines.withColumn("text", text).withColumn("feed", feed_name("file_path"))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines of landed files with ``feed`` and ``text`` added.
 
     ``text`` is the line without one trailing carriage return; headers
     (``line_no`` 1) and lines empty after that are dropped.
     """
-    line = F.col("line")
-    text = F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
-    return (lines.where(F.col("line_no") > 1)
-            .withColumn("text", text)
-            .where(F.col("text") != "")
-            .withColumn("feed", feed_name("file_path")))
+    return with_text(lines.where(F.col("line_no") > 1)).where(F.col("text") != "")
 
 
 def split_fields(text: Column | str) -> Column:
