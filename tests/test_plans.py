@@ -53,3 +53,20 @@ def test_row_checks_do_not_shuffle(spark, sf, job):
 def test_scans_read_only_needed_columns(spark, sf):
     p = plan(checks.check_product_cost(spark, sf))
     assert "ReadSchema: struct<prd_id:bigint,prd_key:string,prd_cost:int>" in p
+
+
+READ_ONLY_JOBS = [checks.check_customer_id_uniqueness, checks.check_name_spaces, checks.check_product_cost,
+                  checks.check_product_dates, checks.check_sales_dates, checks.check_sales_amounts,
+                  checks.check_birthdates, checks.check_country_values, checks.check_orphan_sales,
+                  cleansing.customer_version_rank, cleansing.latest_customer_versions,
+                  cleansing.trim_customer_names, cleansing.decode_customer_codes,
+                  cleansing.latest_product_versions, cleansing.dedupe_sales_lines,
+                  ingest.csv_scan, ingest.typed_conform, ingest.load_rejects, ingest.feed_reject_summary,
+                  ingest.delivery_elapsed_seconds, ingest.late_deliveries, ingest.detect_resent_files]
+
+
+@pytest.mark.parametrize("job", READ_ONLY_JOBS, ids=lambda j: j.__name__)
+def test_no_pairs_and_no_python(spark, sf, job):
+    p = plan(job(spark, sf))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "PythonUDF"):
+        assert bad not in p, (bad, p)
