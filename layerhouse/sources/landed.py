@@ -50,31 +50,38 @@ def split_fields(text: Column | str) -> Column:
     return F.transform(F.split(t, ",", -1), lambda x: F.nullif(x, F.lit("")))
 
 
-def read_landed_files(spark, path: str, recursive: bool = True) -> DataFrame:
-    """Landed CSV files under ``path`` as a line table with exact line numbers.
-
-    Files are read as splittable text (lines end at ``\\n``; a carriage
-    return stays part of its line), so a large file is read by many tasks.
-    A line's number is its position within its file split plus the number of
-    lines in the file's earlier splits: lines are counted per split (one row
-    per split), summed in split order per file, and added back through a
-    size-checked join.  ``arrived_at`` is the file's modification time.  A
-    byte-order mark opening a file is dropped by the reader; it can only sit
-    on the header line, which loads ignore.
+def _text_reader(reader, recursive: bool):
+    reader = reader.option("lineSep", "\n")
+    return reader.option("recursiveFileLookup", "true") if recursive else reader
+
+
+def _with_positions(text: DataFrame, row_ids: bool = True) -> DataFrame:
+    cols = [F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            F.col("value").alias("line")]
+    if row_ids:
+        cols.append(F.monotonically_increasing_id().alias("_row"))
+    return text.select(*cols)
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Give lines read as text their exact line number within their file.
+
+    ``raw`` holds ``file_path``, ``_block`` (start of the file split the line
+    came from), ``arrived_at``, ``line`` and ``_row`` (a row id increasing
+    in reading order within a task), which is added here when missing; it
+    must then be taken right on the scan, as for a micro-batch.  A line's number is its position within
+    its split plus the number of lines in the file's earlier splits: lines
+    are counted per split (one row per split), summed in split order per
+    file, and added back through a size-checked join.
     """
-    from layerhouse.operators.joins import lookup_join
-
-    reader = spark.read.option("lineSep", "\n")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("_row"))
     from pyspark.sql import Window
 
+    from layerhouse.operators.joins import lookup_join
+
+    if "_row" not in raw.columns:
+        raw = raw.withColumn("_row", F.monotonically_increasing_id())
     blocks = raw.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -83,3 +90,27 @@ def read_landed_files(spark, path: str, recursive: bool = True) -> DataFrame:
     return numbered.select("file_path",
                            (F.col("_row") - F.col("_first") + F.col("_offset") + 1).alias("line_no"),
                            "line", "arrived_at")
+
+
+def read_landed_files(spark, path: str, recursive: bool = True) -> DataFrame:
+    """Landed CSV files under ``path`` as a line table with exact line numbers.
+
+    Files are read as splittable text (lines end at ``\\n``; a carriage
+    return stays part of its line), so a large file is read by many tasks,
+    and ``number_lines`` numbers them.  ``arrived_at`` is the file's
+    modification time.  A byte-order mark opening a file is dropped by the
+    reader; it can only sit on the header line, which loads ignore.
+    """
+    return number_lines(_with_positions(_text_reader(spark.read, recursive).text(path)))
+
+
+def landed_file_stream(spark, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of raw text lines of CSV files dropped under ``path``, oldest first.
+
+    Each file is read whole within one micro-batch; ``number_lines`` applied
+    to a micro-batch gives the same line table as ``read_landed_files``.
+    """
+    reader = _text_reader(spark.readStream, recursive=True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _with_positions(reader.text(path), row_ids=False)

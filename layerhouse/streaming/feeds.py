@@ -39,14 +39,23 @@ def _start(stream: DataFrame, each_batch, checkpoint: str, name: str, available_
     return writer.start()
 
 
+def _as_lines(batch: DataFrame) -> DataFrame:
+    """Micro-batches of raw CSV text are numbered first; line-table batches pass as they are."""
+    from layerhouse.sources.landed import number_lines
+
+    return number_lines(batch) if "_block" in batch.columns else batch
+
+
 def start_feed_ingest(wh: Warehouse, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append every landed file of the stream to its raw table, quarantining bad lines.
 
-    No reject limit applies.  A re-sent file is a new file and is loaded
-    again; the same file replayed is not.
+    ``stream`` is ``landed_line_stream`` (line files) or
+    ``sources.landed.landed_file_stream`` (CSV files).  No reject limit
+    applies.  A re-sent file is a new file and is loaded again; the same file
+    replayed is not.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        bronze.load_new_files(wh, batch, run_id=f"stream-batch-{batch_id}")
+        bronze.load_new_files(wh, _as_lines(batch), run_id=f"stream-batch-{batch_id}")
 
     return _start(stream, each_batch, checkpoint, f"feed_ingest_{wh.prefix}".rstrip("_"), available_now)
 
@@ -55,7 +64,7 @@ def start_customer_upsert(wh: Warehouse, stream: DataFrame, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Merge every landed customer delivery of the stream into the cleaned customers."""
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        silver.upsert_customers(wh, batch, run_id=f"stream-batch-{batch_id}")
+        silver.upsert_customers(wh, _as_lines(batch), run_id=f"stream-batch-{batch_id}")
 
     return _start(stream, each_batch, checkpoint, f"customer_upsert_{wh.prefix}".rstrip("_"), available_now)
 

@@ -82,3 +82,33 @@ def test_customer_upsert_keeps_newest_version(spark):
     assert (got[3].cst_gndr, got[3].cst_marital_status) == ("Female", "n/a")
     assert all(r.dwh_create_date is not None for r in got.values())
     assert wh.rejects().where(F.col("reject_reason") == "field_count").count() == 1
+
+
+def test_feed_ingest_from_csv_files(spark):
+    import os
+
+    from layerhouse.sources.landed import landed_file_stream
+
+    wh = _wh(spark)
+    landing = tempfile.mkdtemp(prefix="csv-landing-")
+
+    def drop(rel, text):
+        path = os.path.join(landing, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+
+    def run():
+        q = start_feed_ingest(wh, landed_file_stream(spark, landing, files_per_batch=1), f"{wh.location}/cp")
+        q.awaitTermination()
+        assert q.exception() is None
+
+    drop("source_erp/2026-04-01/a/loc_a101.csv", "cid,cntry\r\nCU-1,DE\r\nCU-2\r\n\r\nCU-3, Germany \r\n")
+    run()
+    drop("source_erp/2026-04-02/b/cust_az12.csv", "cid,bdate,gen\nCU1,1990-02-30,F\nCU2,,\n")
+    run()
+    run()
+    assert sorted(r.cntry for r in wh.table("bronze", "erp_loc_a101").collect()) == [" Germany ", "DE"]
+    assert [(r.cid, r.bdate) for r in wh.table("bronze", "erp_cust_az12").collect()] == [("CU2", None)]
+    rejects = sorted((r.feed, r.line_no, r.reject_reason) for r in wh.rejects().collect())
+    assert rejects == [("cust_az12", 2, "type"), ("loc_a101", 3, "field_count")]
