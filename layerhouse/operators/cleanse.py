@@ -25,15 +25,15 @@ def trim_customer_names(customers: DataFrame) -> DataFrame:
     return trim_columns(customers, ("cst_firstname", "cst_lastname"))
 
 
-def cleanse_customer_values(customers: DataFrame) -> DataFrame:
-    """Trim names and decode codes on every row; id, key and date pass unchanged."""
+def cleanse_customer_values(customers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trim names and decode codes on every row; id, key, date and ``keep`` pass unchanged."""
     return customers.select(
         "cst_id", "cst_key",
         trim_spaces("cst_firstname").alias("cst_firstname"),
         trim_spaces("cst_lastname").alias("cst_lastname"),
         decode_marital_status("cst_marital_status").alias("cst_marital_status"),
         decode_gender("cst_gndr").alias("cst_gndr"),
-        "cst_create_date",
+        "cst_create_date", *keep,
     )
 
 

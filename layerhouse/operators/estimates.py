@@ -41,9 +41,10 @@ def heavy_products(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Product keys carrying at least ``min_share`` of all lines, with their share.
 
     Counts are exact: a grouped count with partial aggregation moves one row
-    per key and task.  The total is a scalar subquery, computed once.
+    per key and task.  The total is a scalar subquery summing those counts,
+    which reuses the same aggregation, so the lines are read once.
     """
-    total = sales.select(F.count(F.lit(1))).scalar()
     counts = sales.groupBy("sls_prd_key").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.select(F.sum("n")).scalar()
     return (counts.where(F.col("n") >= F.lit(min_share) * total)
             .select("sls_prd_key", (F.col("n") / total).alias("share")))

@@ -105,13 +105,22 @@ def merge_customer_versions(current: DataFrame, incoming: DataFrame) -> DataFram
     columns); an incoming row identical in all ranked columns to the stored
     one loses, so replays change nothing.  The rule is a maximum under a
     total order, hence the result is the same whatever order deliveries
-    arrive in or how they are batched.
+    arrive in or how they are batched.  Only customers named in the delivery
+    are re-ranked: the others pass through an anti-join against the
+    delivery's ids (broadcast when counted small), so a small delivery does
+    not shuffle the whole customer table.
     """
+    from layerhouse.operators.joins import StoredTable, join_keys
     from layerhouse.operators.versions import CUSTOMER_KEYS, CUSTOMER_ORDER, latest_per_key
 
-    both = (current.withColumn("_incoming", F.lit(0))
+    ids = StoredTable(incoming.where(F.col("cst_id").isNotNull()).select(F.col("cst_id").alias("_id")).distinct())
+    on = current["cst_id"] == F.col("_id")
+    untouched = join_keys(current, on, ids.df, "left_anti", key_count=ids.rows)
+    touched = join_keys(current, on, ids.df, "left_semi", key_count=ids.rows)
+    both = (touched.withColumn("_incoming", F.lit(0))
             .unionByName(incoming.withColumn("_incoming", F.lit(1))))
-    return latest_per_key(both, CUSTOMER_KEYS, (*CUSTOMER_ORDER, "_incoming")).drop("_incoming")
+    merged = latest_per_key(both, CUSTOMER_KEYS, (*CUSTOMER_ORDER, "_incoming")).drop("_incoming")
+    return untouched.unionByName(merged)
 
 
 def upsert_customers(wh: Warehouse, lines: DataFrame, run_id: str | None = None) -> DataFrame:
@@ -142,7 +151,6 @@ def upsert_customers(wh: Warehouse, lines: DataFrame, run_id: str | None = None)
     current = wh.table("ops", CURRENT_VERSIONS_TABLE)
     wh.overwrite(merge_customer_versions(current, incoming), "ops", CURRENT_VERSIONS_TABLE)
     stored = wh.table("ops", CURRENT_VERSIONS_TABLE)
-    cleaned = cleanse_customer_values(stored).join(stored.select("cst_id", AUDIT_COLUMN), "cst_id")
-    wh.overwrite(cleaned, "silver", "crm_cust_info")
+    wh.overwrite(cleanse_customer_values(stored, keep=(AUDIT_COLUMN,)), "silver", "crm_cust_info")
     bronze.record_files(wh, files, classified, "cust_info", target, run_id)
     return wh.table("silver", "crm_cust_info")

@@ -174,6 +174,16 @@ class Warehouse:
          .partitionBy("landed_file").parquet(self.table_location(layer, table)))
         self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{table}")
 
+    def compact(self, layer: str, table: str, files: int | None = None) -> None:
+        """Rewrite a table's rows as a new version with fewer, larger files.
+
+        File-by-file loads leave one folder per landed file; compacting between
+        runs keeps reads fast.  Rows and schema are unchanged, and a landed
+        file already recorded in the ledger is never loaded again.
+        """
+        df = self.table(layer, table)
+        self.overwrite(df.repartition(files) if files else df, layer, table)
+
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         """Append ``df``; columns bind by name and existing rows stay."""
         self._conformed(df, layer, table).write.insertInto(f"{self.namespace(layer)}.{table}")

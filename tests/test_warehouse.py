@@ -147,3 +147,13 @@ def test_elapsed_seconds_counts_boundaries(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 1, 1, 0, 0, 0, 900000), dt.datetime(2026, 1, 1, 0, 0, 1, 100000))],
                                "a timestamp_ntz, b timestamp_ntz")
     assert df.select(elapsed_seconds("a", "b")).first()[0] == 1
+
+
+def test_compact_keeps_rows(spark, wh):
+    lines = all_feeds(spark)
+    bronze.load_new_files(wh, lines)
+    before = sorted(map(tuple, wh.table("bronze", "crm_sales_details").collect()))
+    wh.compact("bronze", "crm_sales_details", files=1)
+    assert sorted(map(tuple, wh.table("bronze", "crm_sales_details").collect())) == before
+    bronze.load_new_files(wh, lines)
+    assert wh.table("bronze", "crm_sales_details").count() == len(before)
