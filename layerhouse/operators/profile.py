@@ -10,26 +10,24 @@ from pyspark.sql import types as T
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: ``table_name, column_name, rows, null_values, distinct_values, max_length``.
 
-    Counts and lengths come from one global aggregation.  Distinct values are
-    counted on the table unpivoted to ``(column, value)``: partial
-    aggregation removes repeats in every task before the shuffle, and values
-    are compared exactly as stored.
+    All figures come from one aggregation over the table.  Spark evaluates
+    the exact distinct counts of all columns together (one expanded copy of
+    each row per column, deduplicated within every task before the
+    shuffle); values compare exactly as stored.  The single result row is
+    then turned into one row per column.
     """
     cols = df.schema.fields
-    stats = df.agg(F.count(F.lit(1)).alias("rows"),
-                   *[F.count_if(F.col(f.name).isNull()).alias(f"n_{i}") for i, f in enumerate(cols)],
-                   *[F.max(F.char_length(f.name)).alias(f"l_{i}") for i, f in enumerate(cols)
-                     if isinstance(f.dataType, T.StringType)])
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, f in enumerate(cols):
+        aggs += [F.count_if(F.col(f.name).isNull()).alias(f"n{i}"), F.count_distinct(f.name).alias(f"d{i}")]
+        if isinstance(f.dataType, T.StringType):
+            aggs.append(F.max(F.char_length(f.name)).alias(f"l{i}"))
     per_col = F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f"n_{i}").alias("null_values"),
-                 (F.col(f"l_{i}") if isinstance(f.dataType, T.StringType) else F.lit(None))
-                 .cast("int").alias("max_length"))
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("null_values"),
+                 F.col(f"d{i}").alias("distinct_values"),
+                 (F.col(f"l{i}") if isinstance(f.dataType, T.StringType) else F.lit(None)).cast("int")
+                 .alias("max_length"))
         for i, f in enumerate(cols)]))
-    nulls = stats.select("rows", per_col.alias("c")).select("rows", "c.*")
-    values = df.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value"))
-        for f in cols])).alias("v")).select("v.*").where(F.col("value").isNotNull())
-    distinct = values.groupBy("column_name").agg(F.count_distinct("value").alias("distinct_values"))
-    return (nulls.join(distinct, "column_name", "left")
-            .select(F.lit(table_name).alias("table_name"), "column_name", "rows", "null_values",
-                    F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"), "max_length"))
+    return (df.agg(*aggs).select("rows", per_col.alias("c"))
+            .select(F.lit(table_name).alias("table_name"), "c.column_name", "rows", "c.null_values",
+                    "c.distinct_values", "c.max_length"))
