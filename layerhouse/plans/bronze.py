@@ -69,62 +69,32 @@ def load_feed(wh: Warehouse, lines: DataFrame, feed: str, max_errors: int | None
               run_id: str | None = None, step: int = 1, log: bool = True) -> StepResult:
     """Fully reload the raw table of ``feed`` from all its landed files.
 
-    One pass types every data line and writes it into a new version folder of
-    the table, split by outcome; the lines and outcomes are counted on the
-    way.  The rejected part is appended to the quarantine with file, line
-    number and reason.  With more than ``max_errors`` rejects (``None``: no
-    limit), or when the feed has no file, the load fails and the table keeps
-    its rows; otherwise the table is switched to the accepted part.  A
-    run-log row is appended either way.  Raises ``FeedLoadError`` or the
-    Spark error on failure, after logging it.
+    One pass types every data line and writes it into a new version folder,
+    split by outcome, counting lines and outcomes on the way
+    (``stage_feeds``).  The rejected part is appended to the quarantine with
+    file, line number and reason.  With more than ``max_errors`` rejects
+    (``None``: no limit), or when the feed has no file, the load fails and
+    the table keeps its rows; otherwise the table is switched to the accepted
+    part (``commit_feed``).  A run-log row is appended either way.  Raises
+    ``FeedLoadError`` or the Spark error on failure, after logging it.
     """
     spec = feed_spec(feed)
     run_id = run_id or new_run_id()
     started = local_now()
-    obs = Observation(f"feed_{feed}_{uuid.uuid4().hex[:8]}")
-    seen = Observation(f"lines_{feed}_{uuid.uuid4().hex[:8]}")
-    rejected = 0
+    wh.ensure_ops()
     try:
-        feed_lines = for_feed(lines, feed).observe(seen, F.count(F.lit(1)).alias("lines"))
-        classified = classify(data_lines(feed_lines), spec, keep=("file_path", "line_no", "feed"))
-        bad = F.col("reject_reason").isNotNull()
-        staged = (classified
-                  .observe(obs, F.count_if(~bad).alias("accepted"), F.count_if(bad).alias("rejected"))
-                  .withColumn("line", F.when(bad, F.col("line")))
-                  .withColumn("outcome", F.when(bad, F.lit("rejected")).otherwise(F.lit("accepted"))))
-        version = wh.new_version("bronze", spec.name)
-        staged.write.partitionBy("outcome").mode("errorifexists").parquet(version)
-        accepted, rejected = int(obs.get["accepted"]), int(obs.get["rejected"])
-        if rejected:
-            rows = wh.spark.read.parquet(f"{version}/outcome=rejected")
-            wh.ensure_ops()
-            wh.append(rows.select(F.lit(run_id).alias("run_id"), F.lit(spec.name).alias("table_name"),
-                                  "file_path", "line_no", "feed", "reject_reason", "line"),
-                      "ops", REJECTS_TABLE)
-        if int(seen.get["lines"]) == 0:
-            raise FeedLoadError(f"no landed file named {spec.file_name}", "FEED_NOT_FOUND", "42K03")
-        if max_errors is not None and rejected > max_errors:
-            raise FeedLoadError(
-                f"{rejected} rejected lines in {spec.file_name} exceed the limit of {max_errors}",
-                "TOO_MANY_REJECTS", "22000")
-        if accepted:
-            wh.point_to("bronze", spec.name, f"{version}/outcome=accepted")
-        else:
-            wh.overwrite(wh.table("bronze", spec.name).limit(0), "bronze", spec.name)
-        result = StepResult(step, spec, "ok", started, local_now(), accepted, rejected)
-    except FeedLoadError as e:
-        if log:
-            append_log(wh, run_id, [StepResult(step, spec, "failed", started, local_now(), 0, rejected,
-                                               e.condition, e.state, str(e))])
-        raise
+        stage, counts = stage_feeds(wh, for_feed(lines, feed), (spec,))
+        result = commit_feed(wh, stage, spec, counts[feed], max_errors, run_id, step, started)
     except PySparkException as e:
         if log:
-            append_log(wh, run_id, [StepResult(step, spec, "failed", started, local_now(), 0, rejected,
+            append_log(wh, run_id, [StepResult(step, spec, "failed", started, local_now(), 0, 0,
                                                e.getCondition() or "SPARK_ERROR", e.getSqlState(),
                                                str(e)[:1000])])
         raise
     if log:
         append_log(wh, run_id, [result])
+    if result.status == "failed":
+        raise FeedLoadError(result.message, result.error_condition, result.error_state)
     return result
 
 
@@ -191,8 +161,8 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = DEFAUL
     return wh.log().where(F.col("run_id") == run_id)
 
 
-def stage_feeds(wh: Warehouse, lines: DataFrame) -> tuple[str, dict[str, dict[str, int]]]:
-    """Type every landed line of every feed in one job; return the stage folder and counts.
+def stage_feeds(wh: Warehouse, lines: DataFrame, specs=TABLES) -> tuple[str, dict[str, dict[str, int]]]:
+    """Type every landed line of the feeds of ``specs`` in one job; return the stage folder and counts.
 
     Counts per feed: ``lines`` (all lines, headers included), ``accepted``
     and ``rejected`` data lines.
@@ -202,11 +172,11 @@ def stage_feeds(wh: Warehouse, lines: DataFrame) -> tuple[str, dict[str, dict[st
 
     outcomes = Observation(f"outcomes_{uuid.uuid4().hex[:8]}")
     read = with_text(lines).withColumn("_data", (F.col("line_no") > 1) & (F.col("text") != ""))
-    typed = classify_feeds(read, TABLES, keep=("file_path", "line_no", "feed", "_data"))
+    typed = classify_feeds(read, specs, keep=("file_path", "line_no", "feed", "_data"))
     bad = F.col("reject_reason").isNotNull()
     data = F.col("_data")
     metrics = []
-    for s in TABLES:
+    for s in specs:
         mine = F.col("feed") == s.feed
         metrics += [F.count_if(mine).alias(f"{s.feed}.lines"),
                     F.count_if(mine & data & ~bad).alias(f"{s.feed}.accepted"),
@@ -218,7 +188,7 @@ def stage_feeds(wh: Warehouse, lines: DataFrame) -> tuple[str, dict[str, dict[st
     stage = wh.new_version("bronze", "_feeds")
     staged.write.partitionBy("feed", "outcome").mode("errorifexists").parquet(stage)
     m = outcomes.get
-    counts = {s.feed: {k: int(m[f"{s.feed}.{k}"]) for k in ("lines", "accepted", "rejected")} for s in TABLES}
+    counts = {s.feed: {k: int(m[f"{s.feed}.{k}"]) for k in ("lines", "accepted", "rejected")} for s in specs}
     return stage, counts
 
 
