@@ -157,3 +157,13 @@ def test_compact_keeps_rows(spark, wh):
     assert sorted(map(tuple, wh.table("bronze", "crm_sales_details").collect())) == before
     bronze.load_new_files(wh, lines)
     assert wh.table("bronze", "crm_sales_details").count() == len(before)
+
+
+def test_build_twice_gives_the_same_tables(spark, wh):
+    from layerhouse.jobs.layers import build
+
+    lines = all_feeds(spark, extra={"cust_info": ["2,CU2,Bo,Kim,M,M,2024-02-01", "bad"]})
+    first = sorted(map(tuple, build(wh, lines).collect()))
+    second = sorted(map(tuple, build(wh, lines).collect()))
+    assert first == second
+    assert ("silver", "crm_cust_info", 2) in first and ("bronze", "crm_cust_info", 3) in first
