@@ -21,12 +21,15 @@ from pyspark.sql.window import Window
 from layerhouse.llm.batches import sorted_groups, store, vectors
 from layerhouse.llm.embedding_links import usable
 
-# Vectors from which the trees' splits are drawn, and vectors in a leaf.
-SAMPLE, LEAF = 20_000, 1024
+# Vectors from which the trees' splits are drawn, vectors in a leaf, and the least levels of a tree.
+SAMPLE, LEAF, LEVELS = 20_000, 1024, 6
 
 # Queries compared with a leaf at once.
 QUERIES_AT_ONCE = 2048
 
+# Answers a task holds back to merge them by query.
+HELD = 1_000_000
+
 
 class Tree:
     """Splits of one tree, level by level: node ``k`` has the children ``2k`` and ``2k + 1`` below it."""
@@ -57,10 +60,13 @@ class Tree:
 
 
 def search_leaves(margins: list, sizes: list[list[float]], share: float) -> list[tuple[int, int]]:
-    """``(tree, leaf)`` in the order of one shared queue until the leaves hold ``share`` of the vectors."""
+    """``(tree, leaf)`` in the order of one shared queue until the leaves of all trees cover ``share`` of the vectors.
+
+    Trees are drawn apart, so what one leaves out another covers by chance.
+    """
     queue = [(0.0, tree, 0, 0) for tree in range(len(margins))]
-    found, held = [], 0.0
-    while queue and held < share:
+    found, open_ = [], [1.0] * len(margins)
+    while queue and math.prod(open_) > 1 - share:
         crossed, tree, level, node = heapq.heappop(queue)
         while level < len(margins[tree]):
             beyond = margins[tree][level][node]
@@ -68,20 +74,53 @@ def search_leaves(margins: list, sizes: list[list[float]], share: float) -> list
             heapq.heappush(queue, (max(crossed, abs(beyond)), tree, level + 1, 2 * node + 1 - side))
             level, node = level + 1, 2 * node + side
         found.append((tree, node))
-        held += sizes[tree][node]
+        open_[tree] = max(0.0, open_[tree] - sizes[tree][node])
     return found
 
 
+class Best:
+    """The ``k`` best answers of each query among those a task has found, given out when there are many."""
+
+    def __init__(self, k: int):
+        self.k, self.rows = k, []
+
+    def add(self, query: np.ndarray, found: np.ndarray, score: np.ndarray) -> None:
+        self.rows.append((query, found, score))
+        if sum(len(q) for q, _, _ in self.rows) > 2 * HELD:
+            self._merge()
+
+    def _merge(self) -> None:
+        query, found, score = (np.concatenate(c) for c in zip(*self.rows))
+        order = np.lexsort((found, -score, query))
+        query, found, score = query[order], found[order], score[order]
+        # A row found in several trees has the same score in each, so its copies lie side by side.
+        new = np.append(True, (query[1:] != query[:-1]) | (found[1:] != found[:-1]))
+        query, found, score = query[new], found[new], score[new]
+        first = np.flatnonzero(np.append(True, query[1:] != query[:-1]))
+        place = np.arange(len(query)) - np.repeat(first, np.diff(np.append(first, len(query))))
+        self.rows = [tuple(c[place < self.k] for c in (query, found, score))]
+
+    def full(self) -> bool:
+        return len(self.rows) == 1 and len(self.rows[0][0]) > HELD
+
+    def take(self) -> pa.RecordBatch:
+        if self.rows:
+            self._merge()
+        columns = self.rows[0] if self.rows else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        self.rows = []
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "found", "score"])
+
+
 def nearest(df: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding",
-            trees: int = 6, share: float = 0.9, seed: int = 0) -> DataFrame:
+            trees: int = 6, share: float = 0.8, seed: int = 0) -> DataFrame:
     """``query_id, rank, key, score``: the ``k`` rows of ``df`` of largest inner product with each query.
 
     ``queries`` has the same two columns; a query is never its own neighbour.
     Scores are inner products in double precision, ties go to the smaller
     key, and fewer than ``k`` rows are given only if there are no more.
-    ``share`` is the search effort: the leaves searched hold that share of
-    all vectors, counted once for each tree.  Vectors without any structure
-    need most of them for a recall of 0.9.  Rows that are null, zero, hold a
+    ``share`` is the search effort, the share of all vectors in the leaves
+    searched.  Vectors without any structure need most of them for a recall
+    over 0.9; for clustered ones a small share will do.  Rows that are null, zero, hold a
     null or non-finite component or are not of the commonest length take no
     part.  Of equal vectors only the ``k + 1`` with the smallest keys can be
     answers, so no more are indexed.  Other columns are ignored.
@@ -99,7 +138,8 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id",
     rows = store(rows.select("id", "vector"), "indexed")
     sample = rows.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow().column(0)
     sample = vectors(sample, dim)
-    depth = max(0, min(round(math.log2(max(1, total / LEAF))), int(math.log2(max(1, len(sample) / 16)))))
+    deepest = int(math.log2(max(1, len(sample) / 8)))
+    depth = min(deepest, max(LEVELS, round(math.log2(max(1, total / LEAF)))))
     rng = np.random.default_rng(seed)
     forest = [Tree(sample, depth, rng) for _ in range(trees)]
     sizes = [t.sizes.tolist() for t in forest]
@@ -122,6 +162,7 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id",
                 yield _placed(b.take(pa.array(row[part])), where[part, 0], where[part, 1], True)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Best(k)
         for group in sorted_groups(batches, ["tree", "leaf"]):
             asks = group.column("asks").to_numpy()
             ids, x = group.column("id").to_numpy(), vectors(group.column("vector"), dim)
@@ -134,9 +175,10 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id",
                 best = np.argsort(-score, axis=1, kind="stable")[:, :k]
                 value = np.take_along_axis(score, best, axis=1)
                 row, col = np.nonzero(value > -np.inf)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(q[row]), pa.array(ids_in[best[row, col]]), pa.array(value[row, col])],
-                    names=["query_id", "found", "score"])
+                held.add(q[row], ids_in[best[row, col]], value[row, col])
+                if held.full():
+                    yield held.take()
+        yield held.take()
 
     kind = rows.schema["vector"].dataType.simpleString()
     placed = f"tree int, leaf int, asks boolean, id long, vector {kind}"
