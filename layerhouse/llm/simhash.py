@@ -73,7 +73,7 @@ def close_pairs(ring: np.ndarray, first: int, second: int, max_bits: int) -> Ite
     """
     n, low = len(ring), np.uint64(64 - first - second)
     top = ring >> low
-    for flip in [0, *(1 << b for b in range(second if max_bits > 1 else 0))]:
+    for flip in [0, *(1 << b for b in range(second if max_bits else 0))]:
         want = top ^ np.uint64(flip)
         start = np.searchsorted(top, want, side="left")
         stop = np.searchsorted(top, want, side="right")
