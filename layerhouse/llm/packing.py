@@ -25,7 +25,7 @@ PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long
                 "part int, part_rank long")
 
 # Fillings tried before the search keeps the best packing found so far.
-SEARCH_STEPS = 20_000
+SEARCH_STEPS = 3_000
 
 Pattern = tuple[int, list[tuple[int, int]]]
 
