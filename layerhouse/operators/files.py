@@ -30,7 +30,7 @@ def landed_files(lines: DataFrame) -> DataFrame:
 def late_files(lines: DataFrame) -> DataFrame:
     """Files whose UTC arrival date is a day or more after the drop date in their path."""
     f = landed_files(lines)
-    drop = F.to_date(F.nullif(F.regexp_extract("file_path", _DROP_DATE, 3), F.lit("")), "yyyy-MM-dd")
+    drop = F.try_to_date(F.nullif(F.regexp_extract("file_path", _DROP_DATE, 3), F.lit("")), "yyyy-MM-dd")
     days = F.datediff(utc_date(F.col("arrived_at")), F.col("drop_date"))
     return (f.select("file_path", drop.alias("drop_date"), "arrived_at")
             .withColumn("days_late", days.cast("int"))

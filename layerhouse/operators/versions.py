@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerhouse.operators.joins import materialize
+
 RANK_COLUMN = "version_rank"
 
 # Order of customer versions: newest create date first, undated rows last,
@@ -54,9 +56,10 @@ def rank_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     kept = require_keys(df, keys)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(k).asc_nulls_last() for k in keys] + order_columns(order)
-    placed = (kept.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
+    # Stored once: ranges are drawn from a sample, and may differ if the placing runs again.
+    placed = materialize(kept.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_pos", F.monotonically_increasing_id()))
     segments = placed.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     segments = segments.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))

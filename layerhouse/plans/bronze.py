@@ -85,11 +85,13 @@ def load_feed(wh: Warehouse, lines: DataFrame, feed: str, max_errors: int | None
     try:
         stage, counts = stage_feeds(wh, for_feed(lines, feed), (spec,))
         result = commit_feed(wh, stage, spec, counts[feed], max_errors, run_id, step, started)
+        if result.status == "ok":
+            record_reload(wh, stage, lines, spec, run_id)
     except PySparkException as e:
         if log:
             append_log(wh, run_id, [StepResult(step, spec, "failed", started, local_now(), 0, 0,
                                                e.getCondition() or "SPARK_ERROR", e.getSqlState(),
-                                               str(e)[:1000])])
+                                               str(e))])
         raise
     if log:
         append_log(wh, run_id, [result])
@@ -122,7 +124,9 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = DEFAUL
     """Reload all six raw tables in fixed order and return this run's log rows.
 
     All feeds are typed in one pass over the landed lines and staged,
-    split by feed and outcome, while their lines and outcomes are counted.
+    split by feed and outcome, while their lines and outcomes are counted;
+    each step's time runs from the start of that pass.  If the pass itself
+    fails, the feeds are typed one by one instead, up to the failing one.
     The tables are then committed one by one in load order (CRM, then ERP):
     a feed without files or with more than ``max_errors`` rejects fails,
     keeps its old rows and ends the run; earlier tables stay loaded and later
@@ -138,19 +142,24 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = DEFAUL
     failure: BaseException | None = None
     try:
         stage, counts = stage_feeds(wh, lines)
-    except PySparkException as e:
-        stage, counts, failure = None, {}, e
-        append_log(wh, run_id, [StepResult(1, TABLES[0], "failed", started, local_now(), 0, 0,
-                                           e.getCondition() or "SPARK_ERROR", e.getSqlState(), str(e)[:1000])])
+    except PySparkException:
+        stage, counts = None, {}
     done: list[StepResult] = []
     for step, spec in enumerate(TABLES, start=1):
         if failure is not None:
-            if step > 1 or stage is not None:
-                now = local_now()
-                done.append(StepResult(step, spec, "skipped", now, now, None, None))
+            now = local_now()
+            done.append(StepResult(step, spec, "skipped", now, now, None, None))
+            continue
+        if stage is not None:
+            result = commit_feed(wh, stage, spec, counts[spec.feed], max_errors, run_id, step, started)
+            if result.status == "ok":
+                record_reload(wh, stage, lines, spec, run_id)
+        else:
+            try:
+                load_feed(wh, lines, spec.feed, max_errors, run_id, step)
+            except (PySparkException, FeedLoadError) as e:
+                failure = e
             continue
-        result = commit_feed(wh, stage, spec, counts[spec.feed], max_errors, run_id, step, started)
-        started = local_now()
         append_log(wh, run_id, [result])
         if result.status == "failed":
             failure = FeedLoadError(result.message, result.error_condition, result.error_state)
@@ -214,6 +223,22 @@ def commit_feed(wh: Warehouse, stage: str, spec: TableSpec, counts: dict[str, in
     return StepResult(step, spec, "ok", started, local_now(), accepted, rejected)
 
 
+def record_reload(wh: Warehouse, stage: str, lines: DataFrame, spec: TableSpec, run_id: str) -> None:
+    """Make the ledger name exactly the files a full reload has read, so that none is added again."""
+    from layerhouse.warehouse import LEDGER_TABLE
+
+    target = f"bronze.{spec.name}"
+    files = for_feed(lines, spec.feed).groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
+    staged = wh.spark.read.option("basePath", stage).schema("file_path string, feed string, outcome string").parquet(stage)
+    counts = staged.where(F.col("feed") == spec.feed).groupBy("file_path").agg(
+        F.count_if(F.col("outcome") == "accepted").alias("rows_accepted"),
+        F.count_if(F.col("outcome") == "rejected").alias("rows_rejected"))
+    rows = files.join(counts, "file_path", "left").fillna(0, ["rows_accepted", "rows_rejected"])
+    rows = rows.withColumns({"run_id": F.lit(run_id), "target": F.lit(target), "feed": F.lit(spec.feed)})
+    ledger = wh.ledger().where(F.col("target") != target)
+    wh.overwrite(ledger.unionByName(rows.select(*ledger.columns)), "ops", LEDGER_TABLE)
+
+
 def run_summary(log: DataFrame) -> DataFrame:
     """One row per run: steps by status, row totals and the run's elapsed seconds."""
     return (log.groupBy("run_id").agg(

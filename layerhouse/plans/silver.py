@@ -30,6 +30,7 @@ def load_silver_customers(wh: Warehouse, mode: str = "append") -> DataFrame:
         wh.overwrite(cleaned.withColumn(AUDIT_COLUMN, F.localtimestamp()), "silver", "crm_cust_info")
     else:
         raise ValueError("mode must be 'append' or 'overwrite'")
+    forget_merges(wh)
     return wh.table("silver", "crm_cust_info")
 
 
@@ -86,6 +87,13 @@ def reconcile_customers(raw: DataFrame, silver: DataFrame) -> DataFrame:
 CURRENT_VERSIONS_TABLE = "crm_cust_info_current"
 
 
+def forget_merges(wh: Warehouse) -> None:
+    """After cleaned customers were rebuilt from raw ones, start later merges from the rebuilt state."""
+    if wh.exists("ops", CURRENT_VERSIONS_TABLE):
+        wh.spark.sql(f"DROP TABLE {wh.name('ops', CURRENT_VERSIONS_TABLE)}")
+    wh.forget_files(["silver.crm_cust_info"])
+
+
 def _ensure_current_versions(wh: Warehouse) -> None:
     """Seed the raw companion from the cleaned table's source on first use."""
     if wh.exists("ops", CURRENT_VERSIONS_TABLE):
@@ -94,7 +102,7 @@ def _ensure_current_versions(wh: Warehouse) -> None:
     wh.create_table("ops", CURRENT_VERSIONS_TABLE, f"{ddl}, `{AUDIT_COLUMN}` TIMESTAMP_NTZ")
     from layerhouse.operators.versions import latest_customer_versions
     raw = latest_customer_versions(wh.table("bronze", "crm_cust_info").select(*CUSTOMER_COLUMNS))
-    stamps = wh.table("silver", "crm_cust_info").select("cst_id", AUDIT_COLUMN)
+    stamps = wh.table("silver", "crm_cust_info").groupBy("cst_id").agg(F.max(AUDIT_COLUMN).alias(AUDIT_COLUMN))
     wh.overwrite(raw.join(stamps, "cst_id", "left"), "ops", CURRENT_VERSIONS_TABLE)
 
 

@@ -24,9 +24,9 @@ from layerhouse.specs import STRING_LIMIT, TableSpec
 REJECT_REASONS = ("field_count", "type", "length")
 
 # Text patterns of convertible values (SQL string literals: backslashes doubled).
-_INTEGER = "^[+-]?[0-9]+$"
-_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\\\\.[0-9]+)?)?$"
+_INTEGER = "^[+-]?[0-9]+\\\\z"
+_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\\\z"
+_TIMESTAMP = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\\\\.[0-9]+)?)?\\\\z"
 
 # Each expression below is SQL text handed to Spark in one call, so building
 # the typing of a wide table costs one parse per column instead of thousands

@@ -78,10 +78,12 @@ def number_lines(raw: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    from layerhouse.operators.joins import lookup_join
+    from layerhouse.operators.joins import lookup_join, materialize
 
     if "_row" not in raw.columns:
         raw = raw.withColumn("_row", F.monotonically_increasing_id())
+    # Stored once: a second read of the files might split them elsewhere.
+    raw = materialize(raw)
     blocks = raw.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

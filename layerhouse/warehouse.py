@@ -90,7 +90,7 @@ class Warehouse:
 
     def _new_version(self, layer: str, table: str) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-        return f"{self.location}/{layer}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        return f"{self.location}/{self.namespace(layer)}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
     # ----- catalog -------------------------------------------------------
     def exists(self, layer: str, table: str) -> bool:
@@ -109,7 +109,7 @@ class Warehouse:
     def ensure_namespaces(self) -> None:
         for layer in (*LAYERS, OPS):
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace(layer)}` "
-                           f"LOCATION '{self.location}/{layer}'")
+                           f"LOCATION '{self.location}/{self.namespace(layer)}'")
 
     def create_table(self, layer: str, table: str, ddl: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
@@ -126,6 +126,15 @@ class Warehouse:
         self.ensure_namespaces()
         for spec in TABLES:
             self.create_table(layer, spec.name, spec.ddl(with_audit=(layer == "silver")))
+        self.forget_files([f"{layer}.{spec.name}" for spec in TABLES])
+
+    def forget_files(self, targets: Sequence[str]) -> None:
+        """Drop the ledger's entries for tables whose rows no longer come from them."""
+        if not self.exists(OPS, LEDGER_TABLE):
+            return
+        gone = F.col("target").isin(*targets)
+        if not self.ledger().where(gone).isEmpty():
+            self.overwrite(self.ledger().where(~gone), OPS, LEDGER_TABLE)
 
     def ensure_ops(self) -> None:
         """Create the run log, quarantine and ledger tables unless present."""
@@ -166,7 +175,7 @@ class Warehouse:
         file is exactly-once.  The table reads all folders as one, with its
         declared columns only.
         """
-        file_key = F.substring(F.sha2(F.concat_ws("\u0001", *[F.col(k) for k in key]), 256), 1, 40)
+        file_key = F.sha2(F.concat_ws("\u0001", *[F.col(k) for k in key]), 256)
         schema = self.table(layer, table).schema
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
                         file_key.alias("landed_file"))
