@@ -29,7 +29,10 @@ from layerhouse.llm.encoding import text_encoder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pairs of tokens, and prefixes of words, whose answers are kept in one process.
-KEPT_PAIRS, KEPT_PREFIXES = 1_000_000, 1_000_000
+KEPT_PAIRS, KEPT_PREFIXES = 500_000, 400_000
+
+# Encoded parts of texts kept in one process.
+KEPT_PARTS = 250_000
 
 # Longest piece (bytes) whose prefixes are kept.
 KEPT_BYTES = 48
@@ -153,7 +156,7 @@ def _process_encoder(path: str, pattern: str):
     def encode(part: str) -> list[int]:
         return [i for piece in split(part) for i in encoder.ids(piece.encode())]
 
-    return text_encoder(encode, keep_space=True)
+    return text_encoder(encode, keep_space=True, kept=KEPT_PARTS)
 
 
 @cache

@@ -39,31 +39,31 @@ class Parts(dict):
     stay in ``older`` and come back when asked for, so frequent ones remain.
     """
 
-    def __init__(self, encode: Callable[[str], Iterable[int]], before: str = ""):
+    def __init__(self, encode: Callable[[str], Iterable[int]], before: str = "", kept: int = KEPT_PARTS):
         super().__init__()
-        self.encode, self.before, self.older = encode, before, {}
+        self.encode, self.before, self.kept, self.older = encode, before, kept, {}
 
     def __missing__(self, part: str) -> bytes:
         ids = self.older.get(part)
         if ids is None:
             ids = array("I", self.encode(self.before + part)).tobytes()
         if len(part) <= KEPT_CHARS:
-            if len(self) >= KEPT_PARTS:
+            if len(self) >= self.kept:
                 self.older = dict(self)
                 self.clear()
             self[part] = ids
         return ids
 
 
-def text_encoder(encode: Callable[[str], Iterable[int]], keep_space: bool) -> Callable[[str], bytes]:
+def text_encoder(encode: Callable[[str], Iterable[int]], keep_space: bool, kept: int = KEPT_PARTS) -> Callable[[str], bytes]:
     """A function giving the ids of a whole text, put together from stored parts.
 
     With ``keep_space``, for byte-level tokenizers, a part after the first
     takes along the space before it.  Without it, the tokenizer must drop
     white space and never join across it.
     """
-    first = Parts(encode)
-    later = Parts(encode, " ") if keep_space else first
+    first = Parts(encode, kept=kept)
+    later = Parts(encode, " ", kept) if keep_space else first
 
     def ids(text: str) -> bytes:
         cuts = cut_before_words(text) if keep_space else text.split(" ")
