@@ -55,7 +55,8 @@ class Parts(dict):
         return ids
 
 
-def text_encoder(encode: Callable[[str], Iterable[int]], keep_space: bool, kept: int = KEPT_PARTS) -> Callable[[str], bytes]:
+def text_encoder(encode: Callable[[str], Iterable[int]], keep_space: bool,
+                 kept: int = KEPT_PARTS) -> Callable[[str], bytes]:
     """A function giving the ids of a whole text, put together from stored parts.
 
     With ``keep_space``, for byte-level tokenizers, a part after the first
@@ -73,11 +74,11 @@ def text_encoder(encode: Callable[[str], Iterable[int]], keep_space: bool, kept:
 
 
 @cache
-def file_encoder(path: str, keep_space: bool) -> Callable[[str], bytes]:
+def file_encoder(path: str, keep_space: bool, kept: int = KEPT_PARTS) -> Callable[[str], bytes]:
     """The process's encoder for a ``tokenizers`` file; special strings in a text are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return text_encoder(lambda part: tokenizer.encode(part, add_special_tokens=False).ids, keep_space)
+    return text_encoder(lambda part: tokenizer.encode(part, add_special_tokens=False).ids, keep_space, kept)

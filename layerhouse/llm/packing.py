@@ -24,6 +24,9 @@ from layerhouse.llm.encoding import file_encoder
 PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
                 "part int, part_rank long")
 
+# Encoded parts of texts kept by one task process.
+KEPT_PARTS = 900_000
+
 # Fillings tried before the search keeps the best packing found so far.
 SEARCH_STEPS = 3_000
 
@@ -40,7 +43,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = file_encoder(tokenizer, keep_space=False), np.uint32(end_id).tobytes()
+        encode, end = file_encoder(tokenizer, keep_space=False, kept=KEPT_PARTS), np.uint32(end_id).tobytes()
         part, ranks, step = TaskContext.get().partitionId(), [0] * (capacity + 1), 4 * capacity
         for batch in batches:
             for rows_ in text_slices(batch, "text"):
