@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from layerhouse.functions.dates import yyyymmdd_to_date
+from layerhouse.jobs.checks import BIRTHDATE_AS_OF
 from layerhouse.jobs.ingest import CLASSIFIED_LINES_CTE, landed_lines, open_warehouse
-from layerhouse.plans import bronze, silver
+from layerhouse.operators.cleanse import category_id
+from layerhouse.plans import bronze, refresh, silver
 from layerhouse.sources.tables import read_table
 from layerhouse.specs import TABLES
 from layerhouse.warehouse import Warehouse
@@ -33,8 +37,7 @@ def create_bronze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog description of the six cleaned tables, each its raw twin plus the audit column."""
     wh = open_warehouse(spark, "create-silver")
-    fill_bronze_from_tables(wh, spark, data_dir)
-    silver.load_silver_layer(wh)
+    silver.load_silver_layer(wh, {s.name: read_table(spark, data_dir, s.name) for s in TABLES})
     wh.create_tables("silver")
     return wh.describe_columns("silver")
 
@@ -74,8 +77,7 @@ FROM steps"""
 
 def _silver_from_raw_customers(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
     wh = open_warehouse(spark, label)
-    fill_bronze_from_tables(wh, spark, data_dir, names={"crm_cust_info"})
-    silver.load_silver_customers(wh, mode="append")
+    silver.load_silver_customers(wh, "append", read_table(spark, data_dir, "crm_cust_info"))
     return wh
 
 
@@ -101,8 +103,7 @@ WHERE rn = 1
 def load_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the six cleaned tables after overwriting them from the raw tables."""
     wh = open_warehouse(spark, "silver-layer")
-    fill_bronze_from_tables(wh, spark, data_dir)
-    return silver.load_silver_layer(wh)
+    return silver.load_silver_layer(wh, {s.name: read_table(spark, data_dir, s.name) for s in TABLES})
 
 
 LOAD_SILVER_LAYER_SQL = """
@@ -115,10 +116,92 @@ UNION ALL SELECT 'erp_px_cat_g1v2', count(*) FROM erp_px_cat_g1v2
 """
 
 
+def load_silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned products read back from silver, with the category id held in their key."""
+    wh = open_warehouse(spark, "silver-products")
+    rows = silver.load_silver_products(wh, read_table(spark, data_dir, "crm_prd_info"))
+    return rows.select("prd_id", category_id("prd_key").alias("cat_id"), *rows.columns[1:])
+
+
+LOAD_SILVER_PRODUCTS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM crm_prd_info WHERE prd_key IS NOT NULL)
+SELECT prd_id, CASE WHEN length(prd_key) >= 4 THEN prd_key[1:2] || '_' || prd_key[3:4] END AS cat_id, prd_key,
+       trim(prd_nm, ' ') AS prd_nm, prd_cost,
+       CASE WHEN upper(trim(prd_line, ' ')) IN ('M', 'MOUNTAIN') THEN 'Mountain'
+            WHEN upper(trim(prd_line, ' ')) IN ('R', 'ROAD') THEN 'Road'
+            WHEN upper(trim(prd_line, ' ')) IN ('S', 'STANDARD') THEN 'Standard'
+            WHEN upper(trim(prd_line, ' ')) IN ('T', 'TOURING') THEN 'Touring' ELSE 'n/a' END AS prd_line,
+       prd_start_dt, (SELECT min(q.prd_start_dt) FROM crm_prd_info q
+                      WHERE q.prd_key = p.prd_key AND q.prd_start_dt > p.prd_start_dt) AS prd_end_dt,
+       CAST(NULL AS TIMESTAMP) AS dwh_create_date
+FROM p
+"""
+
+
+def load_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned order lines read back from silver, their integer dates shown as dates."""
+    wh = open_warehouse(spark, "silver-sales")
+    rows = silver.load_silver_sales(wh, read_table(spark, data_dir, "crm_sales_details"))
+    return rows.withColumns({c: yyyymmdd_to_date(c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")})
+
+
+LOAD_SILVER_SALES_SQL = """
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt,
+       CAST(CASE WHEN q * p <= 2147483647 THEN q * p WHEN sls_sales > 0 THEN sls_sales END AS INTEGER) AS sls_sales,
+       CAST(q AS INTEGER) AS sls_quantity, CAST(p AS INTEGER) AS sls_price, CAST(NULL AS TIMESTAMP) AS dwh_create_date
+FROM (SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_sales,
+             """ + ", ".join(
+    f"CASE WHEN {c} BETWEEN 19000101 AND 20501231 THEN CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END AS {c}"
+    for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")) + """,
+             CASE WHEN sls_quantity > 0 THEN CAST(sls_quantity AS HUGEINT) END AS q,
+             CASE WHEN sls_price <> 0 AND sls_price > -2147483648 THEN abs(CAST(sls_price AS HUGEINT)) END AS p
+      FROM (SELECT DISTINCT * FROM crm_sales_details))
+"""
+
+
+def load_silver_erp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the three cleaned ERP tables, one under the other; columns a table lacks are null."""
+    wh = open_warehouse(spark, "silver-erp")
+    specs = [s for s in TABLES if s.source_system == "erp"]
+    silver.load_silver_erp(wh, BIRTHDATE_AS_OF, {s.name: read_table(spark, data_dir, s.name) for s in specs})
+    columns = ["bdate", "gen", "cntry", "cat", "subcat", "maintenance"]
+    parts = [wh.table("silver", s.name).select(F.lit(s.name).alias("table_name"), F.col(s.column_names[0]).alias("id"),
+                                               *s.column_names[1:]) for s in specs]
+    first, second, third = parts
+    rows = first.unionByName(second, allowMissingColumns=True).unionByName(third, allowMissingColumns=True)
+    return rows.select("table_name", "id", *columns)
+
+
+LOAD_SILVER_ERP_SQL = r"""
+SELECT 'erp_cust_az12' AS table_name, regexp_replace(replace(upper(trim(cid, ' ')), '-', ''), '^LGC', '') AS id,
+       CASE WHEN bdate BETWEEN DATE '1900-01-01' AND DATE '2026-07-01' THEN bdate END AS bdate,
+       CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
+            WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen,
+       NULL AS cntry, NULL AS cat, NULL AS subcat, NULL AS maintenance
+FROM erp_cust_az12
+UNION ALL
+SELECT 'erp_loc_a101', regexp_replace(replace(upper(trim(cid, ' ')), '-', ''), '^LGC', ''), NULL, NULL,
+       CASE WHEN upper(trim(cntry, ' ')) IN ('US', 'USA', 'UNITED STATES') THEN 'United States'
+            WHEN upper(trim(cntry, ' ')) IN ('DE', 'GERMANY', 'FEDERAL REPUBLIC OF GERMANY (BUNDESREPUBLIK)') THEN 'Germany'
+            WHEN upper(trim(cntry, ' ')) IN ('FR', 'FRANCE') THEN 'France'
+            WHEN upper(trim(cntry, ' ')) IN ('UK', 'UNITED KINGDOM') THEN 'United Kingdom'
+            WHEN coalesce(trim(cntry, ' '), '') = '' THEN 'n/a' ELSE trim(cntry, ' ') END, NULL, NULL, NULL
+FROM erp_loc_a101
+UNION ALL
+SELECT 'erp_px_cat_g1v2', trim(id, ' '), NULL, NULL, NULL, trim(cat, ' '), trim(subcat, ' '), trim(maintenance, ' ')
+FROM erp_px_cat_g1v2
+"""
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files to raw, cleaned and presentation tables; rows of each afterwards."""
+    return refresh.refresh_warehouse(open_warehouse(spark, "refresh"), landed_lines(spark, data_dir), BIRTHDATE_AS_OF)
+
+
 def reconcile_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks of the cleaned customers just written against the raw customers."""
     wh = _silver_from_raw_customers(spark, data_dir, "reconcile")
-    return silver.reconcile_customers(wh.table("bronze", "crm_cust_info"), wh.table("silver", "crm_cust_info"))
+    return silver.reconcile_customers(read_table(spark, data_dir, "crm_cust_info"), wh.table("silver", "crm_cust_info"))
 
 
 RECONCILE_SILVER_CUSTOMERS_SQL = """
@@ -166,7 +249,9 @@ WHERE rn = 1"""
 
 def upsert_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned customers kept current by merging every landed customer delivery by id."""
-    wh = _silver_from_raw_customers(spark, data_dir, "upsert")
+    wh = open_warehouse(spark, "upsert")
+    fill_bronze_from_tables(wh, spark, data_dir, names={"crm_cust_info"})
+    silver.load_silver_customers(wh, mode="append")
     silver.upsert_customers(wh, landed_lines(spark, data_dir))
     return wh.table("silver", "crm_cust_info")
 

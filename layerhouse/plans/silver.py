@@ -1,29 +1,33 @@
 """Building the cleaned (silver) layer from the raw tables.
 
-Only customers have cleansing rules: newest version per id, names trimmed,
-codes decoded.  The other five cleaned tables receive their raw twin's rows
-unchanged.  Every cleaned row carries ``dwh_create_date``, one local load time
-per table write.
+``load_silver_layer`` cleanses customers only and copies the other five tables
+from their raw twins; the loaders of single tables apply each table's own rules.
+Every cleaned row carries ``dwh_create_date``, one local load time per table
+write.  A loader reads its raw table unless given other rows as ``source``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerhouse.operators import cleanse
 from layerhouse.operators.cleanse import CUSTOMER_COLUMNS, clean_customers
 from layerhouse.specs import AUDIT_COLUMN, TABLES, table_spec
 from layerhouse.warehouse import Warehouse
 
 
-def load_silver_customers(wh: Warehouse, mode: str = "append") -> DataFrame:
+def load_silver_customers(wh: Warehouse, mode: str = "append", source: DataFrame | None = None) -> DataFrame:
     """Write cleaned customers from raw ``crm_cust_info`` and read the table back.
 
     ``append`` (the default) adds the rows through a column-listed insert, so
     the table's default stamps the load time; ``overwrite`` replaces the
     table's rows, stamping them with the statement's local time.
     """
-    cleaned = clean_customers(wh.table("bronze", "crm_cust_info"))
+    cleaned = clean_customers(wh.table("bronze", "crm_cust_info") if source is None else source)
     if mode == "append":
         wh.insert_columns(cleaned, "silver", "crm_cust_info", CUSTOMER_COLUMNS)
     elif mode == "overwrite":
@@ -34,18 +38,42 @@ def load_silver_customers(wh: Warehouse, mode: str = "append") -> DataFrame:
     return wh.table("silver", "crm_cust_info")
 
 
-def load_silver_layer(wh: Warehouse) -> DataFrame:
+def load_silver_layer(wh: Warehouse, sources: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Overwrite all six cleaned tables and return ``table_name, rows``."""
-    load_silver_customers(wh, mode="overwrite")
+    sources = sources or {spec.name: wh.table("bronze", spec.name) for spec in TABLES}
+    load_silver_customers(wh, "overwrite", sources["crm_cust_info"])
     for spec in TABLES:
-        if spec.name == "crm_cust_info":
-            continue
-        raw = wh.table("bronze", spec.name).select(*spec.column_names)
-        wh.overwrite(raw.withColumn(AUDIT_COLUMN, F.localtimestamp()), "silver", spec.name)
+        if spec.name != "crm_cust_info":
+            _overwrite(wh, sources[spec.name].select(*spec.column_names), spec.name)
     counts = wh.table_counts().where(F.col("layer") == "silver")
     return counts.select("table_name", "rows")
 
 
+def _overwrite(wh: Warehouse, rows: DataFrame, name: str) -> DataFrame:
+    wh.overwrite(rows.withColumn(AUDIT_COLUMN, F.localtimestamp()), "silver", name)
+    return wh.table("silver", name)
+
+
+def load_silver_products(wh: Warehouse, source: DataFrame | None = None) -> DataFrame:
+    """Overwrite cleaned products and read the table back."""
+    raw = wh.table("bronze", "crm_prd_info") if source is None else source
+    return _overwrite(wh, cleanse.clean_products(raw), "crm_prd_info")
+
+
+def load_silver_sales(wh: Warehouse, source: DataFrame | None = None) -> DataFrame:
+    """Overwrite cleaned order lines and read the table back; dates stay ``yyyymmdd`` integers."""
+    raw = wh.table("bronze", "crm_sales_details") if source is None else source
+    return _overwrite(wh, cleanse.clean_sales(raw), "crm_sales_details")
+
+
+def load_silver_erp(wh: Warehouse, as_of: dt.date, sources: Mapping[str, DataFrame] | None = None) -> None:
+    """Overwrite the three cleaned ERP tables; birth dates after ``as_of`` become null."""
+    rules = {"erp_cust_az12": lambda rows: cleanse.clean_demographics(rows, as_of),
+             "erp_loc_a101": cleanse.clean_locations, "erp_px_cat_g1v2": cleanse.clean_categories}
+    for name, clean in rules.items():
+        _overwrite(wh, clean(sources[name] if sources else wh.table("bronze", name)), name)
+
+
 def reconcile_customers(raw: DataFrame, silver: DataFrame) -> DataFrame:
     """Seven checks of cleaned customers against raw ones; each is 0 for a correct load.
 

@@ -25,6 +25,7 @@ _TYPES = {
     "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(),
 }
 OPS = "ops"
+GOLD = "gold"
 
 
 @dataclass(frozen=True)

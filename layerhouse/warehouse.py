@@ -1,9 +1,10 @@
 """The warehouse: layers as catalog namespaces, tables as parquet folders.
 
-``Warehouse(spark, location, prefix)`` owns three namespaces, ``bronze``,
+``Warehouse(spark, location, prefix)`` owns the namespaces ``bronze``,
 ``silver`` and ``ops`` (run log, quarantine and file ledger), each named
 ``<prefix><layer>`` in the session catalog so that several warehouses can
-share one catalog.  Tables are external parquet tables whose data lives under
+share one catalog.  Presentation tables go to ``gold``, which a reset leaves
+as it is.  Tables are external parquet tables whose data lives under
 ``location``.
 
 A full overwrite never deletes the rows it replaces before the new ones are
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerhouse.specs import LAYERS, OPS, TABLES
+from layerhouse.specs import GOLD, LAYERS, OPS, TABLES
 
 LOG_TABLE = "load_log"
 REJECTS_TABLE = "load_rejects"
@@ -162,6 +163,15 @@ class Warehouse:
         self._conformed(df, layer, table).write.mode("errorifexists").parquet(path)
         self.point_to(layer, table, path)
 
+    def write_presentation(self, df: DataFrame, table: str) -> DataFrame:
+        """Overwrite a presentation table, created with the columns of ``df``, and read it back."""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace(GOLD)}` "
+                       f"LOCATION '{self.location}/{self.namespace(GOLD)}'")
+        if not self.exists(GOLD, table):
+            self.create_table(GOLD, table, _ddl(df.schema))
+        self.overwrite(df, GOLD, table)
+        return self.table(GOLD, table)
+
     def table_location(self, layer: str, table: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()
         return next(r.data_type for r in rows if r.col_name == "Location")

@@ -14,7 +14,7 @@ import pytest
 from tests.helpers import assert_same_bag, duck
 
 MODULES = ["layerhouse.jobs.checks", "layerhouse.jobs.cleansing", "layerhouse.jobs.ingest",
-           "layerhouse.jobs.layers", "layerhouse.jobs.reports"]
+           "layerhouse.jobs.insights", "layerhouse.jobs.layers", "layerhouse.jobs.reports"]
 
 # Columns whose values are load times or run ids, open by design.
 OPEN_COLUMNS = ("dwh_create_date", "run_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from layerhouse.operators.files import late_files
 from layerhouse.operators.versions import rank_versions
 from layerhouse.plans import bronze, silver
-from layerhouse.plans.gold import clean_sales
+from layerhouse.operators.cleanse import clean_sales
 from layerhouse.sources.landed import read_landed_files
 from layerhouse.warehouse import Warehouse
 from tests.test_warehouse import ARRIVED, all_feeds, feed_file, lines_df, wh  # the fixture is used by name
@@ -115,7 +115,7 @@ def test_amounts_stay_without_usable_quantity_or_price(spark):
               "sls_due_dt int, sls_sales int, sls_quantity int, sls_price int")
     cases = [(50, 0, 10, 50), (50, 2, None, 50), (50, 2, -10, 20), (None, 3, 5, 15), (-4, 0, 5, None), (7, 1, 0, 7)]
     rows = [(str(i), "p", 1, 20240101, 20240102, 20240103, s, q, p) for i, (s, q, p, _) in enumerate(cases)]
-    got = {int(r.order_number): r.sales_amount for r in clean_sales(spark.createDataFrame(rows, schema)).collect()}
+    got = {int(r.sls_ord_num): r.sls_sales for r in clean_sales(spark.createDataFrame(rows, schema)).collect()}
     assert [got[i] for i in range(len(cases))] == [c[3] for c in cases]
 
 
