@@ -27,8 +27,8 @@ PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long
 # Encoded parts of texts kept by one task process.
 KEPT_PARTS = 900_000
 
-# Fillings tried before the search keeps the best packing found so far.
-SEARCH_STEPS = 3_000
+# Fillings chosen, and lengths tried for them, before the search keeps the best packing found so far.
+SEARCH_STEPS, SEARCH_TRIES = 3_000, 500_000
 
 Pattern = tuple[int, list[tuple[int, int]]]
 
@@ -121,7 +121,8 @@ def _places(patterns: list[Pattern]) -> tuple[np.ndarray, ...]:
     return tuple(table.T)
 
 
-def pack_lengths(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS) -> list[Pattern]:
+def pack_lengths(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS,
+                 tries: int = SEARCH_TRIES) -> list[Pattern]:
     """Fill sequences of ``capacity`` from ``counts`` pieces of each length: ``(times, [(length, each)])``.
 
     Bin completion: take the longest piece left, enumerate the undominated
@@ -130,13 +131,15 @@ def pack_lengths(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEP
     first incumbent.  A branch ends when the waste it has made already leaves
     no room for fewer sequences than the incumbent has; the search ends when
     the incumbent meets the bound given by total length and by pieces over
-    half a sequence, or after ``steps`` fillings.
+    half a sequence, or after ``steps`` fillings chosen or ``tries`` lengths
+    tried for them.
     """
     counts = {n: c for n, c in counts.items() if c}
     total = sum(n * c for n, c in counts.items())
     bound = max(-(-total // capacity), sum(c for n, c in counts.items() if 2 * n > capacity))
     best = best_fit(dict(counts), capacity)
     size = sum(t for t, _ in best)
+    left_to_try = iter(range(tries))
     # Each open node: sequences and waste so far, pieces left, patterns so far, untried fillings.
     stack = [(0, 0, counts, [], None)]
     while stack and size > bound and steps > 0:
@@ -149,7 +152,7 @@ def pack_lengths(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEP
         if allowed < 0:
             continue
         if options is None:
-            options = fillings(left, capacity, allowed)
+            options = fillings(left, capacity, allowed, left_to_try)
         filling = next(options, None)
         steps -= 1
         if filling is None:
@@ -189,11 +192,13 @@ def best_fit(left: dict[int, int], capacity: int) -> list[Pattern]:
     return patterns
 
 
-def fillings(left: dict[int, int], capacity: int, allowed: int) -> Iterator[list[tuple[int, int]]]:
+def fillings(left: dict[int, int], capacity: int, allowed: int,
+             tries: Iterator[int]) -> Iterator[list[tuple[int, int]]]:
     """Undominated fillings around the longest piece left, wasting at most ``allowed``, least waste first.
 
     A filling is dominated if a piece left over fits in its waste, or could
-    replace a shorter one of it.
+    replace a shorter one of it.  Each length tried takes one of ``tries``;
+    without any left, no more fillings come.
     """
     longest = max(left)
     rest = dict(left)
@@ -214,7 +219,7 @@ def fillings(left: dict[int, int], capacity: int, allowed: int) -> Iterator[list
         if not target:
             yield []
             return
-        while k < len(lengths) and (sums[k] >> target) & 1:
+        while k < len(lengths) and (sums[k] >> target) & 1 and next(tries, None) is not None:
             n = lengths[k]
             for each in range(min(rest[n], target // n), 0, -1):
                 for more in exact(k + 1, target - each * n):
