@@ -20,6 +20,13 @@ KEPT_PARTS, KEPT_CHARS = 500_000, 64
 _SPACE_NOT_BEFORE_WORD = re.compile(r" (?!\S)")
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
+# A word of unmarked or Latin-1 letters, with marks at most behind it.
+_PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:?!]*)")
+
+# Byte-level vocabularies write visible bytes as themselves and the others, in order, as characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - _VISIBLE))}
+
 
 def cut_before_words(text: str) -> list[str]:
     """Cut at every space that a visible character follows; the space belongs to what follows it.
@@ -75,10 +82,26 @@ def text_encoder(encode: Callable[[str], Iterable[int]], keep_space: bool,
 
 @cache
 def file_encoder(path: str, keep_space: bool, kept: int = KEPT_PARTS) -> Callable[[str], bytes]:
-    """The process's encoder for a ``tokenizers`` file; special strings in a text are ordinary text."""
+    """The process's encoder for a byte-level ``tokenizers`` file; special strings in a text are ordinary text.
+
+    Such tokenizers part letters from punctuation, so plain words go straight
+    to the merges, without normalizing and splitting each of them again.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return text_encoder(lambda part: tokenizer.encode(part, add_special_tokens=False).ids, keep_space, kept)
+    merge = tokenizer.model.tokenize
+    lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+
+    def encode(part: str) -> list[int]:
+        plain = _PLAIN_WORD.fullmatch(part)
+        if plain is None:
+            return tokenizer.encode(part, add_special_tokens=False).ids
+        word, marks = plain.groups()
+        word = (word.lower() if lower else word).encode().decode("latin-1").translate(_BYTE_CHARS)
+        ids = [token.id for token in merge(word)]
+        return ids + [token.id for token in merge(marks)] if marks else ids
+
+    return text_encoder(encode, keep_space, kept)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
 
-from layerhouse.llm import byte_pairs, language, licences, packing, page_text, quality, simhash, token_files
+from layerhouse.llm import (byte_pairs, encoding, language, licences, packing, page_text, quality, simhash,
+                            token_files)
 
 SCHEMA = "doc_id long, text string, lang string, score double"
 
@@ -279,3 +281,22 @@ def test_tree_marginals_match_summing_over_all_kinds():
     assert np.allclose(tree.marginals(own, pairs)[0], np.tile(want / total, 2))
 
 
+
+
+@pytest.mark.parametrize(("name", "keep_space"), [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_stored_parts_give_the_tokenizer_s_ids(name, keep_space):
+    path, whole = tokenizer(name)
+    encode = encoding.file_encoder(path, keep_space)
+    for text in ["", " ", "Plain words, twice; plain words!", "É È, ÿß. ª º µ ÀÉ×÷", "éa x.́ Á b", "I'LL don't",
+                 "  two  spaces ", "<|endoftext|> x", "a.. b?! c...\nd\te", "İI ı 中文 a1b2 \U0001f600"]:
+        assert [*np.frombuffer(encode(text), dtype="<u4"), 0] == whole(text)
+
+
+def test_packing_search_ends_on_hard_lengths():
+    counts = {n: 1 + n % 3 for n in range(300, 2000, 7)}
+    packed = packing.pack_lengths(counts, 2048, tries=2_000)
+    used = Counter()
+    for times, filling in packed:
+        assert sum(n * each for n, each in filling) <= 2048
+        used.update({n: each * times for n, each in filling})
+    assert used == counts
