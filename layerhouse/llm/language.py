@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.window import Window
 
 from layerhouse.llm.batches import map_texts, text_slices
 
@@ -215,13 +216,18 @@ def fit(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
 
 def learn_languages(documents: DataFrame, text: str = "text", language: str = "lang",
                     per_language: int = TRAIN_DOCUMENTS) -> LanguageModel:
-    """Learn from at most ``per_language`` labelled texts of each language, chosen by a hash of the text."""
+    """Learn from at most ``per_language`` different labelled texts of each language, chosen by a hash of the text.
+
+    The hashes are ranked first, so only the chosen texts leave the tasks.
+    """
     rows = documents.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(text).alias("text"), F.col(language).alias("language"))
-    names = [r.language for r in rows.select("language").distinct().orderBy("language").collect()]
-    chosen = []
-    for name in names:
-        chosen += rows.where(F.col("language") == name).orderBy(F.xxhash64("text")).limit(per_language).collect()
+        F.col(text).alias("text"), F.col(language).alias("language"), F.xxhash64(text).alias("hash"))
+    least = Window.partitionBy("language").orderBy("hash")
+    last = rows.select("language", "hash").distinct().withColumn("place", F.row_number().over(least)).where(
+        F.col("place") <= per_language).groupBy("language").agg(F.max("hash").alias("last"))
+    # One row for each language.
+    chosen = rows.join(F.broadcast(last), "language").where("hash <= last").groupBy("language", "hash").agg(
+        F.min("text").alias("text")).orderBy("language", "hash").collect()
     return fit([r.text for r in chosen], [r.language for r in chosen])
 
 
