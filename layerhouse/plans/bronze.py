@@ -265,7 +265,7 @@ def pending_files(wh: Warehouse, lines: DataFrame, feed: str, target: str) -> Da
 
 
 def apply_files(wh: Warehouse, lines: DataFrame, feed: str, target: str, run_id: str,
-                files: DataFrame | None = None, file_count: int | None = None) -> DataFrame:
+                files: DataFrame | None = None) -> DataFrame:
     """Type the lines of the pending files of ``feed``; quarantine their rejects per file.
 
     Returns the classified lines of those files.  Quarantine rows are written
@@ -276,10 +276,8 @@ def apply_files(wh: Warehouse, lines: DataFrame, feed: str, target: str, run_id:
     spec = feed_spec(feed)
     if files is None:
         files = pending_files(wh, lines, feed, target)
-        file_count = None
     file_lines = join_keys(for_feed(lines, feed), F.col("file_path") == F.col("_pending"),
-                           files.select(F.col("file_path").alias("_pending")), "left_semi",
-                           key_count=file_count)
+                           files.select(F.col("file_path").alias("_pending")), "left_semi")
     classified = classify(data_lines(file_lines), spec, keep=("file_path", "line_no", "feed"))
     rejected = (classified.where(F.col("reject_reason").isNotNull())
                 .select(F.lit(run_id).alias("run_id"), F.lit(target).alias("table_name"),
@@ -323,10 +321,9 @@ def load_new_files(wh: Warehouse, lines: DataFrame, feeds=None, run_id: str | No
         started = local_now()
         target = f"bronze.{spec.name}"
         files = pending_files(wh, lines, spec.feed, target)
-        file_count = files.count()
-        if file_count == 0:
+        if files.isEmpty():
             continue
-        classified = apply_files(wh, lines, spec.feed, target, run_id, files, file_count)
+        classified = apply_files(wh, lines, spec.feed, target, run_id, files)
         obs = Observation(f"files_{spec.feed}_{uuid.uuid4().hex[:8]}")
         counted = classified.observe(obs, F.count_if(F.col("reject_reason").isNull()).alias("a"),
                                      F.count_if(F.col("reject_reason").isNotNull()).alias("r"))

@@ -143,7 +143,7 @@ def merge_customer_versions(current: DataFrame, incoming: DataFrame) -> DataFram
     total order, hence the result is the same whatever order deliveries
     arrive in or how they are batched.  Only customers named in the delivery
     are re-ranked: the others pass through an anti-join against the
-    delivery's ids (broadcast when counted small), so a small delivery does
+    delivery's ids (broadcast when measured small), so a small delivery does
     not shuffle the whole customer table.
     """
     from layerhouse.operators.joins import StoredTable, join_keys
@@ -151,8 +151,8 @@ def merge_customer_versions(current: DataFrame, incoming: DataFrame) -> DataFram
 
     ids = StoredTable(incoming.where(F.col("cst_id").isNotNull()).select(F.col("cst_id").alias("_id")).distinct())
     on = current["cst_id"] == F.col("_id")
-    untouched = join_keys(current, on, ids.df, "left_anti", key_count=ids.rows)
-    touched = join_keys(current, on, ids.df, "left_semi", key_count=ids.rows)
+    untouched = join_keys(current, on, ids, "left_anti")
+    touched = join_keys(current, on, ids, "left_semi")
     both = (touched.withColumn("_incoming", F.lit(0))
             .unionByName(incoming.withColumn("_incoming", F.lit(1))))
     merged = latest_per_key(both, CUSTOMER_KEYS, (*CUSTOMER_ORDER, "_incoming")).drop("_incoming")
@@ -178,10 +178,9 @@ def upsert_customers(wh: Warehouse, lines: DataFrame, run_id: str | None = None)
     wh.ensure_ops()
     _ensure_current_versions(wh)
     files = bronze.pending_files(wh, lines, "cust_info", target)
-    file_count = files.count()
-    if file_count == 0:
+    if files.isEmpty():
         return wh.table("silver", "crm_cust_info")
-    classified = bronze.apply_files(wh, lines, "cust_info", target, run_id, files, file_count)
+    classified = bronze.apply_files(wh, lines, "cust_info", target, run_id, files)
     incoming = (classified.where(F.col("reject_reason").isNull()).select(*CUSTOMER_COLUMNS)
                 .withColumn(AUDIT_COLUMN, F.localtimestamp()))
     current = wh.table("ops", CURRENT_VERSIONS_TABLE)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from layerhouse.jobs import checks, cleansing, ingest
+from layerhouse.operators.joins import join_keys
 from layerhouse.sources.conform import classify
 from layerhouse.sources.landed import data_lines, for_feed
 from layerhouse.sources.tables import read_table
@@ -70,3 +72,17 @@ def test_no_pairs_and_no_python(spark, sf, job):
     p = plan(job(spark, sf))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "PythonUDF"):
         assert bad not in p, (bad, p)
+
+
+def test_few_long_keys_are_not_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(100).select(F.repeat(F.col("id").cast("string"), 5000).alias("path"))
+        keys = rows.limit(50).select(F.col("path").alias("_k"))
+        on = F.col("path") == F.col("_k")
+        wide = join_keys(rows, on, keys, "left_semi", max_broadcast_bytes=100_000)
+        assert "BroadcastHashJoin" not in plan(wide) and wide.count() == 50
+        small = join_keys(rows, on, keys, "left_semi")
+        assert "BroadcastHashJoin" in plan(small) and small.count() == 50
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
