@@ -5,12 +5,18 @@ number and sorts all vectors by it, so vectors with a small angle tend to
 stand close.  Every vector is compared with the ones around it in that order,
 and what is close enough is joined.  Each pass draws new projections: a pair
 parted in one order meets in another.
+
+How crowded a vector's surroundings are differs by vector and pass, so each
+pass also measures how likely a near vector was among those compared.  Passes
+go on with the vectors for which that isn't yet certain enough, until
+comparing all of these with each other takes no longer.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +32,12 @@ KEY_BITS, BLOCK, TILE = 48, 256, 1024
 # Share of pairs just at the threshold that may stay apart in every pass.
 MISSED = 0.002
 
+# Passes made before measuring again, and comparisons of one vector that take as long as a pass with it.
+PASSES_AT_ONCE, PASS_COST = 32, 4 * BLOCK
+
+# Vectors in one tile where all are compared, and the least number of tiles.
+WIDE_TILE, LEAST_TILES = 8192, 8
+
 
 def usable(vector: Column) -> Column:
     """Whether a vector can be compared: not null, not zero, every component finite."""
@@ -34,7 +46,7 @@ def usable(vector: Column) -> Column:
 
 
 def passes(rows: int, min_cosine: float) -> int:
-    """Passes after which at most ``MISSED`` of the pairs at ``min_cosine`` have never met.
+    """Passes after which at most ``MISSED`` of the pairs at ``min_cosine`` have never met, were all evenly spread.
 
     To stand within a block in sorted order, two vectors must share about
     ``log2(rows / BLOCK)`` leading signs.
@@ -44,14 +56,32 @@ def passes(rows: int, min_cosine: float) -> int:
     return 2 if meet > 0.999 else max(2, math.ceil(math.log(MISSED) / math.log(1 - meet)))
 
 
-def link_vectors(items: DataFrame, dim: int, min_cosine: float, rounds: int, seed: int = 0) -> DataFrame:
+def signs_to_part(key: np.ndarray) -> np.ndarray:
+    """For each of the sorted keys, how many leading signs no key outside its block's reach shares.
+
+    Keys beyond the ends are not known; as none of them can share more than
+    the end itself does, the ends stand for them.  ``KEY_BITS + 1`` if all
+    signs are shared.
+    """
+    at = np.arange(len(key))
+    apart = np.minimum(key ^ key[np.maximum(at - BLOCK - 1, 0)], key ^ key[np.minimum(at + BLOCK + 1, len(key) - 1)])
+    return KEY_BITS + 1 - np.frexp(apart.astype(np.float64))[1]
+
+
+def sorted_passes(items: DataFrame, dim: int, min_cosine: float, rounds: int, seed: int = 0) -> DataFrame:
     """Links ``a, b`` between rows of ``items`` (``id long, vector``) found by ``rounds`` sorted passes.
 
     A block of the sorted order is compared with itself and the block before
-    it; a task gives at most one link for each vector and block.
+    it; a task gives at most one link for each vector and block.  Rows without
+    ``b`` hold in ``missed``, for each vector and pass, the logarithm of the
+    probability that a vector at ``min_cosine`` to it was not compared with it.
     """
     planes = np.random.default_rng(seed).normal(size=(rounds, dim, KEY_BITS))
     weights = 2.0 ** np.arange(KEY_BITS)[::-1]
+    # Log-probability that a vector at min_cosine has the same sign, by how far this one is from the plane.
+    slope = min_cosine / math.sqrt(max(1e-12, 1 - min_cosine ** 2))
+    far = np.linspace(0, 8, 2001)
+    log_same = np.log([max(1e-300, math.erfc(-slope * t / math.sqrt(2)) / 2) for t in far])
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -65,21 +95,87 @@ def link_vectors(items: DataFrame, dim: int, min_cosine: float, rounds: int, see
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["round"]):
             ids, x = group.column("id").to_numpy(), vectors(group.column("vector"), dim)
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
-            union = LocalUnion(len(x))
+            x = x / np.linalg.norm(x, axis=1, keepdims=True)
+            signs, plane = signs_to_part(group.column("key").to_numpy()), planes[group.column("round")[0].as_py()]
+            union, missed = LocalUnion(len(x)), np.empty(len(x))
             for at in range(0, len(x), BLOCK):
-                first = max(0, at - BLOCK)
-                a, b = np.nonzero(x[at:at + BLOCK] @ x[first:at + BLOCK].T >= min_cosine)
+                first, here = max(0, at - BLOCK), x[at:at + BLOCK]
+                a, b = np.nonzero(here @ x[first:at + BLOCK].T >= min_cosine)
                 union.add(a + at, b + first)
+                shared = np.cumsum(np.interp(np.abs(here @ plane), far, log_same), axis=1)
+                shared = np.pad(shared, ((0, 0), (0, 1)), constant_values=-np.inf)
+                meet = np.exp(shared[np.arange(len(here)), signs[at:at + BLOCK] - 1])
+                missed[at:at + BLOCK] = np.log1p(-np.minimum(meet, 1 - 1e-9))
             a, b = union.edges()
-            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
+            yield _links(ids[a], ids[b])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.nulls(len(ids), pa.int64()), pa.array(missed)],
+                                             names=["a", "b", "missed"])
 
     kind = items.schema["vector"].dataType.simpleString()
     keyed = items.select("id", "vector").mapInArrow(keys, f"round int, key long, id long, vector {kind}")
     # The id breaks ties, so that many equal keys may be cut between tasks.
     ordered = keyed.repartitionByRange("round", "key", F.xxhash64("id")).sortWithinPartitions(
         "round", "key", F.xxhash64("id"))
-    return ordered.mapInArrow(compare, "a long, b long")
+    return ordered.mapInArrow(compare, "a long, b long, missed double")
+
+
+def _links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.float64())],
+                                      names=["a", "b", "missed"])
+
+
+def all_links(items: DataFrame, rows: int, dim: int, min_cosine: float) -> DataFrame:
+    """Links ``a, b`` that join all of the ``rows`` vectors of ``items`` at ``min_cosine`` or above, each pair compared."""
+    tiled = tile_pairs(items.select("id", "vector"), F.lit(max(LEAST_TILES, math.ceil(rows / WIDE_TILE))))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["low", "high"]):
+            ids, tile, x = group.column("id").to_numpy(), group.column("tile").to_numpy(), vectors(group.column("vector"), dim)
+            x = x / np.linalg.norm(x, axis=1, keepdims=True)
+            low = np.flatnonzero(tile == group.column("low")[0].as_py())
+            high = np.flatnonzero(tile == group.column("high")[0].as_py())
+            union, others = LocalUnion(len(x)), x[high].T
+            for at in range(0, len(low), BLOCK):
+                a, b = np.nonzero(x[low[at:at + BLOCK]] @ others >= min_cosine)
+                union.add(low[a + at], high[b])
+            a, b = union.edges()
+            yield _links(ids[a], ids[b])
+
+    grouped = tiled.repartition("low", "high").sortWithinPartitions("low", "high")
+    return grouped.mapInArrow(compare, "a long, b long, missed double").select("a", "b")
+
+
+def link_vectors(items: DataFrame, dim: int, min_cosine: float) -> DataFrame:
+    """Links ``a, b`` that join the rows of ``items`` (``id long, vector``) at ``min_cosine`` or above.
+
+    Of the pairs just at ``min_cosine``, at most about ``MISSED`` are never
+    compared, however crowded their surroundings are.  A pair is settled as
+    soon as one of its vectors is, so only vectors not yet settled go on.
+    """
+    left, rows = items.select("id", "vector", F.lit(0.0).alias("missed")), items.count()
+    rounds, seed, found = min(PASSES_AT_ONCE, passes(rows, min_cosine)), 0, []
+    while True:
+        made = store(sorted_passes(left, dim, min_cosine, rounds, seed), "passes")
+        found.append(made.where("b is not null").select("a", "b"))
+        more = made.where("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("missed").alias("more"))
+        left = store(left.drop("more").join(more, "id").select("id", "vector", (F.col("missed") + F.col("more")).alias("missed"), "more")
+                     .where(F.col("missed") > math.log(MISSED)), "unsettled")
+        rows, missed, gained = left.agg(F.count(F.lit(1)), F.avg("missed"), F.avg("more")).first()
+        if not rows:
+            break
+        needed = (math.log(MISSED) - missed) * rounds / min(gained, -1e-12)
+        if rows / 2 <= needed * PASS_COST:
+            found.append(all_links(left, rows, dim, min_cosine))
+            break
+        rounds, seed = min(PASSES_AT_ONCE, math.ceil(needed)), seed + 1
+    return reduce(DataFrame.union, found)
+
+
+def tile_pairs(rows: DataFrame, tiles: Column) -> DataFrame:
+    """Deal rows to ``tiles`` by their ``id``, and copy each to every pair of tiles ``low, high`` that its ``tile`` is in."""
+    tiled = rows.withColumn("tile", F.pmod(F.xxhash64("id"), tiles).cast("int"))
+    tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), (tiles - 1).cast("int"))))
+    return tiled.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("other")
 
 
 def count_links(members: DataFrame, dim: int, min_cosine: float) -> DataFrame:
@@ -90,17 +186,14 @@ def count_links(members: DataFrame, dim: int, min_cosine: float) -> DataFrame:
     counted in a task of its own; only counts leave the tasks.
     """
     sizes = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
-    tiled = members.join(store(sizes, "tiles"), "root").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
-    tiled = tiled.select("root", "id", "vector", "copies", "tile", other).select(
-        "root", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
-        "tile", "id", "vector", "copies")
+    tiled = tile_pairs(members.join(store(sizes, "tiles"), "root"), F.col("tiles")).select(
+        "root", "low", "high", "tile", "id", "vector", "copies")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["root", "low", "high"]):
             ids, copies, tile = (group.column(c).to_numpy() for c in ("id", "copies", "tile"))
             x = vectors(group.column("vector"), dim)
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
+            x = x / np.linalg.norm(x, axis=1, keepdims=True)
             low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
             a = np.flatnonzero(tile == low)
             b = np.flatnonzero(tile == high)
@@ -138,7 +231,7 @@ def near_duplicate_vectors(df: DataFrame, key: str = "vec_id", vector: str = "em
     dim = lengths["dim"]
     rows = rows.where("ok").where(F.size("vector") == dim)
     items = store(rows.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
-    roots = store(connected(link_vectors(items, dim, min_cosine, passes(items.count(), min_cosine))), "roots")
+    roots = store(connected(link_vectors(items, dim, min_cosine)), "roots")
     members = items.join(roots.withColumnRenamed("node", "id"), "id")
     least = members.groupBy("root").agg(F.min("id").alias("component_id"))
     linked = count_links(members, dim, min_cosine).join(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from layerhouse.llm.components import connected
@@ -47,6 +48,22 @@ def test_linked_vectors(spark, vectors):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_pairs_inside_a_crowded_topic_are_linked(spark):
+    """Vectors made up at a cosine of 0.8 to each other, with pairs at 0.92 among them."""
+    rng = np.random.default_rng(5)
+    rows, pairs, dim = 12_000, 300, 64
+    own = rng.normal(size=(rows, dim - 1))
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    other = rng.normal(size=(pairs, dim - 1))
+    other -= (other * own[:pairs]).sum(axis=1, keepdims=True) * own[:pairs]
+    own[-pairs:] = 0.6 * own[:pairs] + 0.8 * other / np.linalg.norm(other, axis=1, keepdims=True)
+    x = np.hstack([np.full((rows, 1), 0.8 ** 0.5), 0.2 ** 0.5 * own])
+    table = pa.table({"vec_id": np.arange(rows), "embedding": pa.FixedSizeListArray.from_arrays(
+        pa.array(x.ravel()), dim).cast(pa.list_(pa.float64()))})
+    got = {r.vec_id: r.component_id for r in near_duplicate_vectors(spark.createDataFrame(table)).collect()}
+    assert sum(got[i] == got[rows - pairs + i] for i in range(pairs)) >= 0.99 * pairs
+
+
 def test_nearest_vectors(spark, vectors):
     df, x = vectors
     rows = nearest(df, df.where("vec_id % 20 = 0"), k=10).collect()
