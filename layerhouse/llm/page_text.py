@@ -13,7 +13,7 @@ from __future__ import annotations
 import html as markup
 import re
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +22,19 @@ from pyspark.sql import functions as F
 
 from layerhouse.llm.batches import map_texts
 
-# Elements that are part of a line of text.
+# Elements that are part of a line of text, formulas included.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q s samp small span "
-                   "strike strong sub sup time tt u var wbr img".split())
+                   "strike strong sub sup time tt u var wbr img math mi mn mo ms mtext mspace mrow mfrac msqrt mroot "
+                   "mstyle merror mpadded mphantom msub msup msubsup munder mover munderover mmultiscripts mtable mtr "
+                   "mtd semantics".split())
 
 # Elements without an end.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Elements whose inside is no text of the page.
-_SKIPPED = "script|style|noscript|template|title|textarea|svg|math|iframe|object|select|button"
+# Elements whose inside is no text of the page and has no tags, up to their end tag; in a drawing, up to its end at most.
+_RAW = {tag: (re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)|\Z", re.I),
+              re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)|(?=</svg[\s/>])|\Z", re.I))
+        for tag in ("script", "style", "title", "textarea")}
 
 # Elements that a start tag of the same group ends.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -38,12 +42,12 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<({_SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
     r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>"
     r"|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*\Z", re.S | re.I)
 
-_ATTRIBUTE = re.compile(r"""(class|id|role|itemprop|data-kind)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_NAMING = frozenset(["class", "id", "role", "itemprop"])
 _NAME_PART = re.compile(r"[a-z]+")
 
 
@@ -58,16 +62,22 @@ class Page:
     known: list[bool]
 
 
-@cache
-def _signs(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
-    """Evidence from a start tag, and whether a training page marks it as content."""
-    out, known = {"tag " + tag}, False
+def _names(attributes: str) -> tuple[str, str | None]:
+    """What a start tag's class, id, role and itemprop say, and the kind that a training page gives it."""
+    names, kind = [], None
     for name, value in _ATTRIBUTE.findall(attributes):
-        if name == "data-kind":
-            known = "content" in value
-        else:
-            out.update("name " + w for w in _NAME_PART.findall(value.lower()))
-    return tuple(sorted(out)), known
+        name = name.lower()
+        if name in _NAMING:
+            names.append(value.lower())
+        elif name == "data-kind":
+            kind = value
+    return " ".join(names), kind
+
+
+@lru_cache(1 << 16)
+def _signs(tag: str, names: str) -> tuple[str, ...]:
+    """Evidence from a start tag."""
+    return tuple(sorted({"tag " + tag, *("name " + w for w in _NAME_PART.findall(names))}))
 
 
 def parse(text: str) -> Page:
@@ -84,13 +94,20 @@ def parse(text: str) -> Page:
             letters[stack[-1]] += n
             links[stack[-1]] += n * linked
 
-    for m in _TOKEN.finditer(text):
+    while m := _TOKEN.search(text, at):
         add(text[at:m.start()])
         at = m.end()
-        close, tag, attributes = (m[2], m[3], m[4]) if m[3] else (m[5], m[6], m[7])
+        close, tag, attributes = (m[1], m[2], m[3]) if m[2] else (m[4], m[5], m[6])
         if not tag:
             continue
         tag = tag.lower()
+        drawing = tag == "svg" or "svg" in tags
+        ended_here = drawing and m[0].endswith("/>")
+        if tag in _RAW:
+            if not close and not ended_here:
+                at = _RAW[tag][drawing].search(text, at).end()
+            page.pieces.append((stack[-1], " "))
+            continue
         if tag in INLINE:
             if tag == "a":
                 linked = not close
@@ -115,14 +132,14 @@ def parse(text: str) -> Page:
         elif tags[-1] == "p":
             tags.pop()
             stack.pop()
-        signs, known = _signs(tag, attributes if len(attributes) < 500 else attributes[:0])
+        names, kind = _names(attributes) if len(attributes) < 500 else ("", None)
         page.parents.append(stack[-1])
         page.depths.append(page.depths[stack[-1]] + 1)
-        page.signs.append(signs)
-        page.known.append(known or page.known[stack[-1]] and "data-kind" not in attributes)
+        page.signs.append(_signs(tag, names))
+        page.known.append(page.known[stack[-1]] if kind is None else "content" in kind)
         letters.append(0)
         links.append(0)
-        if tag not in VOID:
+        if tag not in VOID and not ended_here:
             stack.append(len(page.parents) - 1)
             tags.append(tag)
     add(text[at:])

@@ -266,6 +266,19 @@ def test_page_text_keeps_the_article_only(spark):
     assert got[2] == got[3] == ""
 
 
+@pytest.mark.parametrize("inside", [
+    "<svg viewBox='0 0 1 1'/>", "<svg><title>Icon</svg>", "<svg><title/><path d='M0'/></svg>", "<button>", "<select>", "<object>",
+    "<button-group>", "<title-bar></title-bar>", "<script src='a'></script >", "<style></style\n>"])
+def test_text_after_any_element_stays(inside):
+    page = f"<body><article><h1>Head</h1><p>First line of it.</p>{inside}<p>Second line of it.</p></article></body>"
+    assert page_text.page_model().extract([page]) == ["Head First line of it. Second line of it."]
+
+
+def test_formulas_are_text():
+    page = "<article><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> hold for all of it.</p></article>"
+    assert page_text.page_model().extract([page]) == ["Let x=2 hold for all of it."]
+
+
 def test_tree_marginals_match_summing_over_all_kinds():
     from itertools import product
 
