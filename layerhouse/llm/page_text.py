@@ -132,7 +132,7 @@ def parse(text: str) -> Page:
         elif tags[-1] == "p":
             tags.pop()
             stack.pop()
-        names, kind = _names(attributes) if len(attributes) < 500 else ("", None)
+        names, kind = _names(attributes) if attributes else ("", None)
         page.parents.append(stack[-1])
         page.depths.append(page.depths[stack[-1]] + 1)
         page.signs.append(_signs(tag, names))

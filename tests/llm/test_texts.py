@@ -274,6 +274,13 @@ def test_text_after_any_element_stays(inside):
     assert page_text.page_model().extract([page]) == ["Head First line of it. Second line of it."]
 
 
+def test_names_in_long_start_tags_count():
+    long = f"data-state='{'x' * 600}'"
+    page = (f"<body><div {long} class='article-content'><h1>Head</h1><p>{'A line of it. ' * 9}</p></div>"
+            f"<div {long} class='cookie-notice'><p>{'We use cookies here. ' * 9}</p></div></body>")  # made up
+    assert page_text.page_model().extract([page]) == ["Head" + " A line of it." * 9]
+
+
 def test_formulas_are_text():
     page = "<article><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> hold for all of it.</p></article>"
     assert page_text.page_model().extract([page]) == ["Let x=2 hold for all of it."]
