@@ -49,8 +49,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences of 2048."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Place every document's tokens in training sequences of 2048, each piece with a checksum."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json")).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -57,8 +57,9 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into as few sequences of 2048 tokens as possible."""
-    return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    """Checksums and places of all documents' pieces, packed into as few sequences of 2048 tokens as possible."""
+    packed = packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ over the table of lengths, whose size doesn't grow with the corpus.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql.window import Window
 from layerhouse.llm.batches import store, text_slices
 from layerhouse.llm.encoding import file_encoder
 
-PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
+PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids binary, "
                 "part int, part_rank long")
 
 # Encoded parts of texts kept by one task process.
@@ -54,7 +53,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int
                     for k, at in enumerate(range(0, len(ids), step)):
                         piece = ids[at:at + step]
                         length = len(piece) // 4
-                        out.append((key, k, at // 4, length, zlib.crc32(piece), part, ranks[length]))
+                        out.append((key, k, at // 4, length, piece, part, ranks[length]))
                         ranks[length] += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, type=t) for c, t in zip(zip(*out), _PIECE_TYPES)], names=_PIECE_NAMES)
@@ -63,7 +62,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int
 
 
 _PIECE_NAMES = [x.split()[0] for x in PIECE_SCHEMA.split(", ")]
-_PIECE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
+_PIECE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
@@ -75,7 +74,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, e
     rest.  Sequences have no gap and hold at most ``capacity`` ids.  Repeated
     rows are packed as often as they occur; other columns are ignored; an
     empty table gives an empty result.  Columns: ``doc_id, piece, start,
-    length, ids_crc32, sequence_id, offset``.
+    length, ids, sequence_id, offset``.  ``ids`` holds the piece's token ids
+    as little-endian 32-bit numbers; those of a sequence, in the order of
+    ``offset``, are the sequence.
     """
     pieces = store(cut_pieces(documents, tokenizer, capacity, end_id, text, doc_id), "pieces")
     by_part = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
@@ -84,7 +85,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, e
     counts = {r.length: r.n for r in by_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places = _places(pack_lengths(counts, capacity))
     ranked = pieces.join(by_part.drop("n"), ["length", "part"])
-    ranked = ranked.select("doc_id", "piece", "start", "length", "ids_crc32",
+    ranked = ranked.select("doc_id", "piece", "start", "length", "ids",
                            (F.col("before") + F.col("part_rank")).alias("rank"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +98,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 2048, e
                 [*b.columns[:5], pa.array(sequence[row] + turn), pa.array(offset[row] + at * length)],
                 names=[*b.schema.names[:5], "sequence_id", "offset"])
 
-    return ranked.mapInArrow(place, "doc_id long, piece int, start long, length long, ids_crc32 long, "
+    return ranked.mapInArrow(place, "doc_id long, piece int, start long, length long, ids binary, "
                                     "sequence_id long, offset long")
 
 

@@ -83,9 +83,9 @@ def test_token_files_hold_every_document_in_order(spark, documents, empty, texts
 def test_packing_places_every_piece_once(documents, empty, texts):
     path, encode = tokenizer("word_bpe_49k.json")
     rows = packing.pack_documents(documents, path, capacity=64).collect()
-    want = [(i, k // 64, k, len(ids[k:k + 64]), checksum(ids[k:k + 64]))
+    want = [(i, k // 64, k, len(ids[k:k + 64]), np.array(ids[k:k + 64], dtype="<u4").tobytes())
             for i in [*range(len(texts)), 5] for ids in [encode(texts[i])] for k in range(0, len(ids), 64)]
-    assert sorted(tuple(r)[:5] for r in rows) == sorted(want)
+    assert sorted((*r[:4], bytes(r.ids)) for r in rows) == sorted(want)
     ends: dict[int, int] = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends.get(r.sequence_id, 0)
