@@ -27,7 +27,25 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Opening words of common notices; the parts in brackets must stand in a text word for word.
+# Wordings that name a GNU licence as the one that applies: file headers, short notices and the licence's own title.
+_GNU_WORDINGS = (
+    "[under the {name} version {version}]",
+    "[under the terms of the {name} version {version}]",
+    "[under the terms and conditions of the {name} version {version}]",
+    "[under the terms of version {version} of the {name}]",
+    "under the terms of the [{name}] as published by the free software foundation either [version {version} of the license] "
+    "or at your option any later version",
+    "under the terms of the [{name}] as published by the free software foundation [version {version}]",
+    "[{name} version {version} {date}]",
+)
+
+
+def gnu_notices(name: str, version: str, date: str) -> str:
+    """The wordings for one GNU licence, parted by bars."""
+    return "|".join(w.format(name=f"gnu {name} public license", version=version, date=date) for w in _GNU_WORDINGS)
+
+
+# Opening words of common notices; the parts in brackets must stand in a text word for word.  Bars part other wordings.
 NOTICES = {
     "mit": "[permission is hereby granted free of charge to any person obtaining a copy] of this software and "
            "associated documentation files",
@@ -37,10 +55,14 @@ NOTICES = {
            "that the following conditions are met",
     "apache-2": "[licensed under the apache license version 2 0] the license you may not use this file except in "
                 "compliance with the license",
-    "gpl-2": "[under the gnu general public license version 2]",
-    "gpl-3": "[under the gnu general public license version 3]",
-    "lgpl-3": "[under the gnu lesser general public license version 3]",
-    "agpl-3": "[under the gnu affero general public license version 3]",
+    "gpl-2": gnu_notices("general", "2", "june 1991"),
+    "gpl-3": gnu_notices("general", "3", "29 june 2007"),
+    # Many headers give the Lesser licence the version that was still named Library.
+    "lgpl-2": gnu_notices("library general", "2", "june 1991") + "|under the terms of the [gnu lesser general public "
+              "license] as published by the free software foundation either [version 2 of the license]",
+    "lgpl-2.1": gnu_notices("lesser general", "2 1", "february 1999"),
+    "lgpl-3": gnu_notices("lesser general", "3", "29 june 2007"),
+    "agpl-3": gnu_notices("affero general", "3", "19 november 2007"),
     "mpl-2": "this source code form is [subject to the terms of the mozilla public license v 2 0]",
     "unlicense": "this is [free and unencumbered software released into the public domain]",
     "cc0": "[cc0 1 0 universal]",
@@ -74,7 +96,7 @@ class Template:
 
 def templates(phrases: dict[str, str], notices: dict[str, str]) -> list[Template]:
     made = [Template(label, text.split(), [(0, text.split())], True) for text, label in phrases.items()]
-    for label, text in notices.items():
+    for label, text in ((label, text) for label, texts in notices.items() for text in texts.split("|")):
         words, keys = [], []
         for part in re.split(r"(\[[^]]*\])", text):
             found = part.strip("[]").split()

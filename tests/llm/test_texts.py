@@ -254,6 +254,27 @@ def test_licences_are_found_in_place(spark, empty):
     assert licences.scan_licences(empty).count() == 0
 
 
+def test_published_gnu_wordings_are_found(spark):
+    header = ("/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {} "
+              "Public License as published by\n * the Free Software Foundation, either version {} of the License, or\n"
+              " * (at your option) any later version.")
+    texts = {
+        header.format("General", 3): "gpl-3", header.format("General", 2).replace(", either", "; either"): "gpl-2",
+        header.format("Lesser General", "2.1"): "lgpl-2.1", header.format("Lesser General", 3): "lgpl-3",
+        header.format("Library General", 2): "lgpl-2", header.format("Lesser General", 2): "lgpl-2",
+        header.format("Affero General", 3): "agpl-3",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nCopyright (C) 2007": "gpl-3",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n": "gpl-2",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999\n": "lgpl-2.1",
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007\n": "agpl-3",
+        "it under the terms of the GNU General Public License version 2 as\npublished by the Free Software Foundation.": "gpl-2",
+        "Under the GNU General Public License version 3.": "gpl-3",
+        "Secondary License means the GNU General Public License, Version 2.0, or any later version.": ""}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licences.scan_licences(df).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_page_text_keeps_the_article_only(spark):
     page = ("<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header><nav><ul><li><a "
             "href='/'>Home</a></li></ul></nav><div class='cookie-notice'>We use cookies on this site.</div><article><h1>"
