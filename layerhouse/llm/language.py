@@ -77,21 +77,40 @@ class LanguageModel:
         self.words.update((t, self.words[w] if w else -1) for t, w in zip(new, letters))
         return np.fromiter(map(self.words.__getitem__, tokens), dtype=np.int64, count=len(tokens))
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The language of each whole text and its mean probability over the words."""
+    def _chances(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each word with a letter: its text, the probability of each language, and whether any feature is known."""
         split = [(t or "").split() for t in texts]
         rows = self._rows([w for words in split for w in words])
         document = np.repeat(np.arange(len(split)), [len(s) for s in split])[rows >= 0]
-        rows = rows[rows >= 0]
-        best, score = np.full(len(split), -1), np.zeros(len(split))
-        if len(rows):
-            start = np.append(True, document[1:] != document[:-1])
-            at = np.flatnonzero(start)
-            chance = marginals(self.scores[rows], start, self.change, self.start)
-            mean = np.add.reduceat(chance, at) / np.diff(np.append(at, len(rows)))[:, None]
+        scores = self.scores[rows[rows >= 0]]
+        if not len(scores):
+            return document, scores, np.zeros(0, dtype=bool)
+        start = np.append(True, document[1:] != document[:-1])
+        return document, marginals(scores, start, self.change, self.start), scores.any(axis=1)
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        """The language of each whole text and its mean probability over the words."""
+        document, chance, _ = self._chances(texts)
+        best, score = np.full(len(texts), -1), np.zeros(len(texts))
+        if len(document):
+            at = np.flatnonzero(np.append(True, document[1:] != document[:-1]))
+            mean = np.add.reduceat(chance, at) / np.diff(np.append(at, len(document)))[:, None]
             best[document[at]], score[document[at]] = mean.argmax(axis=1), mean.max(axis=1)
         return [UNKNOWN if b < 0 else self.languages[b] for b in best], np.clip(score, 0, 1)
 
+    def fits(self, texts: list[str | None]) -> np.ndarray:
+        """How well the words of each whole text fit learned languages, whichever each is in; 0 if none is known.
+
+        It is the mean over the words of their likeliest language's
+        probability.  With nothing learned, every text with a letter fits.
+        """
+        document, chance, known = self._chances(texts)
+        words = np.bincount(document, minlength=len(texts))
+        if not self.features:
+            return (words > 0).astype(np.float64)
+        fit = np.bincount(document, chance.max(axis=1), len(texts)) / np.maximum(words, 1)
+        return np.where(np.bincount(document, known, len(texts)) > 0, fit, 0.0)
+
 
 def _sums(table: np.ndarray, rows: list[list[int]]) -> np.ndarray:
     """For each list of row numbers, the sum of those rows of ``table``."""
@@ -250,14 +269,16 @@ def predict_languages(documents: DataFrame, model: LanguageModel, key: str = "do
 
 def keep_known_language(documents: DataFrame, model: LanguageModel, text: str = "text",
                         min_score: float = 0.35) -> DataFrame:
-    """Rows whose text is in one of the learned languages for ``min_score`` or more; all columns stay."""
+    """Rows whose text's words fit learned languages, one or several, by ``min_score`` or more; all columns stay.
+
+    With nothing learned, only texts without letters go.
+    """
     schema: StructType = documents.schema
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         for batch in batches:
             for rows in text_slices(batch, text):
-                names, score = shared.value.predict(rows.column(text).to_pylist())
-                yield rows.filter(pa.array((np.array(names) != UNKNOWN) & (score >= min_score)))
+                yield rows.filter(pa.array(shared.value.fits(rows.column(text).to_pylist()) >= min_score))
 
     return documents.mapInArrow(run, schema)

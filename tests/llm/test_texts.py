@@ -217,6 +217,19 @@ def test_languages_are_told_apart(spark, documents, empty):
     assert {r.lang_pred for r in language.predict_languages(tests, nothing).where("doc_id > 3").collect()} == {"und"}
 
 
+def test_texts_in_several_known_languages_stay(spark, empty):
+    sets = {name: [f"{name}{v}{name[::-1]}" for v in "aeiou"] for name in ("kr", "st", "pl", "gn")}  # invented languages
+    rng = np.random.default_rng(0)
+    say = lambda name, n: " ".join(rng.choice(sets[name], size=n))
+    model = language.fit([say(n, 30) for n in sets for _ in range(30)], [n for n in sets for _ in range(30)])
+    tests = spark.createDataFrame([(1, " ".join(say(n, 20) for n in sets)), (2, "日本語 漢字"), (3, "12 !"), (4, None)],
+                                  "doc_id long, text string")
+    assert model.predict([tests.first().text])[1][0] < 0.35
+    assert {r.doc_id for r in language.keep_known_language(tests, model).collect()} == {1}
+    nothing = language.learn_languages(empty)
+    assert {r.doc_id for r in language.keep_known_language(tests, nothing).collect()} == {1, 2}
+
+
 def test_quality_rules_learn_labels(spark, documents, empty):
     rng = np.random.default_rng(0)
     good = lambda: " ".join(f"w{i}" for i in rng.integers(0, 500, size=40)) + "."
