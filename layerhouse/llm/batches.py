@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from layerhouse.session import new_work_dir
 
@@ -92,3 +93,18 @@ def vectors(column: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(-1, dim)
+
+
+def hashed_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """At most ``limit`` rows, those with the smallest hashes of ``keys``.
+
+    Rows are counted first, and each task passes on only those below a hash
+    that about ``limit`` rows of the whole table stay under, so what leaves
+    the tasks doesn't grow with their number.  With ``limit`` rows or fewer,
+    all are taken.
+    """
+    share = (1.1 * limit + 1000) / max(rows.count(), 1)
+    order = F.xxhash64(*keys)
+    if share < 1:
+        rows = rows.where(order < int((2 * share - 1) * (1 << 63)))
+    return rows.orderBy(order, *keys).limit(limit)

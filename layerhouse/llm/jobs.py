@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerhouse.llm import (byte_pairs, embedding_links, language, licences, neighbours, packing, page_text, quality,
-                            simhash, token_files)
+                            simhash, token_files, toxicity)
 from layerhouse.llm.batches import store
 from layerhouse.session import new_work_dir
 
@@ -97,3 +97,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.learn_quality(rows.join(labels, "doc_id"), "stats")
     return quality.score_quality(rows, "stats", model).select("doc_id", held_out().alias("held_out"), "score",
                                                               "predicted")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones that aren't held out (one in five)."""
+    documents = table(spark, data_dir, "documents")
+    held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.learn_toxicity(documents, table(spark, data_dir, "labels").where(~held))
+    return toxicity.score_toxicity(documents, model).select("doc_id", held.alias("held_out"), "score", "predicted")
