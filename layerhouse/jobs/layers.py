@@ -23,13 +23,8 @@ def fill_bronze_from_tables(wh: Warehouse, spark: SparkSession, data_dir: str, n
 
 
 def create_bronze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog description of the six raw tables after creating them twice.
-
-    The tables are created, filled from ``data_dir``, then created again,
-    which drops them and leaves them empty with their declared columns.
-    """
+    """Catalog description of the six raw tables, dropped if present and created empty."""
     wh = open_warehouse(spark, "create-bronze")
-    fill_bronze_from_tables(wh, spark, data_dir)
     wh.create_tables("bronze")
     return wh.describe_columns("bronze")
 
@@ -37,7 +32,6 @@ def create_bronze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog description of the six cleaned tables, each its raw twin plus the audit column."""
     wh = open_warehouse(spark, "create-silver")
-    silver.load_silver_layer(wh, {s.name: read_table(spark, data_dir, s.name) for s in TABLES})
     wh.create_tables("silver")
     return wh.describe_columns("silver")
 

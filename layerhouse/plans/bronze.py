@@ -16,20 +16,25 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from layerhouse.functions.timing import elapsed_seconds, timer_message
 from layerhouse.sources.conform import classify
-from layerhouse.sources.landed import data_lines, for_feed
+from layerhouse.sources.landed import data_lines, feed_name, for_feed
 from layerhouse.specs import TABLES, TableSpec, feed_spec
-from layerhouse.warehouse import LOG_SCHEMA, LOG_TABLE, REJECTS_TABLE, Warehouse
+from layerhouse.warehouse import LEDGER_TABLE, LOG_SCHEMA, LOG_TABLE, REJECTS_TABLE, Warehouse, version_id
 
 DEFAULT_MAX_ERRORS = 10
 
+# What a failing Spark job or catalog call raises.
+SPARK_ERRORS = (PySparkException, Py4JError)
+
 
 class FeedLoadError(RuntimeError):
     """A feed could not be loaded; carries an error condition and SQL state."""
@@ -84,14 +89,11 @@ def load_feed(wh: Warehouse, lines: DataFrame, feed: str, max_errors: int | None
     wh.ensure_ops()
     try:
         stage, counts = stage_feeds(wh, for_feed(lines, feed), (spec,))
+        record_reload(wh, stage, lines, (spec,), run_id)
         result = commit_feed(wh, stage, spec, counts[feed], max_errors, run_id, step, started)
-        if result.status == "ok":
-            record_reload(wh, stage, lines, spec, run_id)
-    except PySparkException as e:
+    except SPARK_ERRORS as e:
         if log:
-            append_log(wh, run_id, [StepResult(step, spec, "failed", started, local_now(), 0, 0,
-                                               e.getCondition() or "SPARK_ERROR", e.getSqlState(),
-                                               str(e))])
+            append_log(wh, run_id, [failed_step(step, spec, started, e)])
         raise
     if log:
         append_log(wh, run_id, [result])
@@ -100,6 +102,13 @@ def load_feed(wh: Warehouse, lines: DataFrame, feed: str, max_errors: int | None
     return result
 
 
+def failed_step(step: int, spec: TableSpec, started: dt.datetime, error: Exception) -> StepResult:
+    """The log entry of a step that ended in a Spark error."""
+    condition, state = ((error.getCondition(), error.getSqlState()) if isinstance(error, PySparkException)
+                        else (None, None))
+    return StepResult(step, spec, "failed", started, local_now(), 0, 0, condition or "SPARK_ERROR", state, str(error))
+
+
 def new_run_id() -> str:
     return f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
@@ -125,48 +134,50 @@ def load_bronze(wh: Warehouse, lines: DataFrame, max_errors: int | None = DEFAUL
 
     All feeds are typed in one pass over the landed lines and staged,
     split by feed and outcome, while their lines and outcomes are counted;
-    each step's time runs from the start of that pass.  If the pass itself
-    fails, the feeds are typed one by one instead, up to the failing one.
-    The tables are then committed one by one in load order (CRM, then ERP):
-    a feed without files or with more than ``max_errors`` rejects fails,
-    keeps its old rows and ends the run; earlier tables stay loaded and later
-    ones are logged ``skipped`` and left untouched, their staged rows unused.
-    ``on_error="raise"`` re-raises after logging; ``"report"`` returns the
-    log instead.
+    the first step's time includes that pass.  If the pass itself fails, the
+    feeds are typed one by one instead, up to the failing one.  The tables
+    are then committed one by one in load order (CRM, then ERP): a feed
+    without files or with more than ``max_errors`` rejects, or whose table
+    can't be switched, fails and ends the run.  Its table keeps its old rows,
+    earlier tables stay loaded, and later ones are logged ``skipped`` and
+    left untouched, their staged rows unused.  ``on_error="raise"`` re-raises
+    after logging; ``"report"`` returns the log instead.
     """
     if on_error not in ("raise", "report"):
         raise ValueError("on_error must be 'raise' or 'report'")
     run_id = run_id or new_run_id()
     wh.ensure_ops()
     started = local_now()
-    failure: BaseException | None = None
+    failure: Exception | None = None
     try:
         stage, counts = stage_feeds(wh, lines)
-    except PySparkException:
+        record_reload(wh, stage, lines, TABLES, run_id)
+    except SPARK_ERRORS:
         stage, counts = None, {}
-    done: list[StepResult] = []
     for step, spec in enumerate(TABLES, start=1):
         if failure is not None:
-            now = local_now()
-            done.append(StepResult(step, spec, "skipped", now, now, None, None))
-            continue
-        if stage is not None:
-            result = commit_feed(wh, stage, spec, counts[spec.feed], max_errors, run_id, step, started)
-            if result.status == "ok":
-                record_reload(wh, stage, lines, spec, run_id)
-        else:
-            try:
+            break
+        try:
+            if stage is None:
                 load_feed(wh, lines, spec.feed, max_errors, run_id, step)
-            except (PySparkException, FeedLoadError) as e:
-                failure = e
-            continue
+                continue
+            result = commit_feed(wh, stage, spec, counts[spec.feed], max_errors, run_id, step, started)
+            if result.status == "failed":
+                failure = FeedLoadError(result.message, result.error_condition, result.error_state)
+        except (*SPARK_ERRORS, FeedLoadError) as e:
+            failure = e
+            if stage is None:
+                continue
+            result = failed_step(step, spec, started, e)
         append_log(wh, run_id, [result])
-        if result.status == "failed":
-            failure = FeedLoadError(result.message, result.error_condition, result.error_state)
-    if done:
-        append_log(wh, run_id, done)
-    if failure is not None and on_error == "raise":
-        raise failure
+        started = result.ended_at
+    if failure is not None:
+        now = local_now()
+        reached = wh.log().where(F.col("run_id") == run_id).select(F.max("step")).first()[0]
+        append_log(wh, run_id, [StepResult(step, spec, "skipped", now, now, None, None)
+                                for step, spec in enumerate(TABLES, start=1) if step > reached])
+        if on_error == "raise":
+            raise failure
     return wh.log().where(F.col("run_id") == run_id)
 
 
@@ -216,27 +227,27 @@ def commit_feed(wh: Warehouse, stage: str, spec: TableSpec, counts: dict[str, in
     if max_errors is not None and rejected > max_errors:
         return StepResult(step, spec, "failed", started, local_now(), 0, rejected, "TOO_MANY_REJECTS", "22000",
                           f"{rejected} rejected lines in {spec.file_name} exceed the limit of {max_errors}")
-    if accepted:
-        wh.point_to("bronze", spec.name, f"{stage}/feed={spec.feed}/outcome=accepted")
-    else:
-        wh.overwrite(wh.table("bronze", spec.name).limit(0), "bronze", spec.name)
+    # Without an accepted line there is no such folder, and the table is empty.
+    wh.point_to("bronze", spec.name, f"{stage}/feed={spec.feed}/outcome=accepted")
     return StepResult(step, spec, "ok", started, local_now(), accepted, rejected)
 
 
-def record_reload(wh: Warehouse, stage: str, lines: DataFrame, spec: TableSpec, run_id: str) -> None:
-    """Make the ledger name exactly the files a full reload has read, so that none is added again."""
-    from layerhouse.warehouse import LEDGER_TABLE
+def record_reload(wh: Warehouse, stage: str, lines: DataFrame, specs: Sequence[TableSpec], run_id: str) -> None:
+    """List the files that a staged reload has read, before any table is switched to it.
 
-    target = f"bronze.{spec.name}"
-    files = for_feed(lines, spec.feed).groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
+    The entries name the staged version, so they count for a table from the
+    moment it stands on that version, and never if the load stops before.
+    """
+    names = F.create_map(*(F.lit(x) for s in specs for x in (s.feed, f"bronze.{s.name}")))
+    files = lines.withColumn("feed", feed_name("file_path")).groupBy("feed", "file_path").agg(F.min("arrived_at").alias("arrived_at"))
     staged = wh.spark.read.option("basePath", stage).schema("file_path string, feed string, outcome string").parquet(stage)
-    counts = staged.where(F.col("feed") == spec.feed).groupBy("file_path").agg(
+    counts = staged.groupBy("feed", "file_path").agg(
         F.count_if(F.col("outcome") == "accepted").alias("rows_accepted"),
         F.count_if(F.col("outcome") == "rejected").alias("rows_rejected"))
-    rows = files.join(counts, "file_path", "left").fillna(0, ["rows_accepted", "rows_rejected"])
-    rows = rows.withColumns({"run_id": F.lit(run_id), "target": F.lit(target), "feed": F.lit(spec.feed)})
-    ledger = wh.ledger().where(F.col("target") != target)
-    wh.overwrite(ledger.unionByName(rows.select(*ledger.columns)), "ops", LEDGER_TABLE)
+    rows = files.where(F.col("feed").isin(*(s.feed for s in specs))).join(counts, ["feed", "file_path"], "left")
+    wh.append(rows.fillna(0, ["rows_accepted", "rows_rejected"]).withColumns(
+        {"run_id": F.lit(run_id), "target": names[F.col("feed")], "version": F.lit(version_id(stage))}),
+        "ops", LEDGER_TABLE)
 
 
 def run_summary(log: DataFrame) -> DataFrame:
@@ -259,7 +270,7 @@ def pending_files(wh: Warehouse, lines: DataFrame, feed: str, target: str) -> Da
     """
     from layerhouse.operators.joins import materialize
 
-    done = (wh.ledger().where(F.col("target") == target).select("file_path").distinct())
+    done = wh.ledger(target).select("file_path").distinct()
     files = for_feed(lines, feed).groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
     return materialize(files.join(done, "file_path", "left_anti"))
 
@@ -290,14 +301,14 @@ def apply_files(wh: Warehouse, lines: DataFrame, feed: str, target: str, run_id:
 def record_files(wh: Warehouse, files: DataFrame, classified: DataFrame, feed: str, target: str,
                  run_id: str) -> None:
     """Add the applied files to the ledger with their accepted and rejected line counts."""
-    from layerhouse.warehouse import LEDGER_TABLE
-
+    layer, table = target.split(".")
+    version = version_id(wh.table_location(layer, table)) if layer == "bronze" else None
     per_file = classified.groupBy("file_path").agg(
         F.count_if(F.col("reject_reason").isNull()).alias("rows_accepted"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rows_rejected"))
     rows = (files.join(per_file, "file_path", "left")
-            .select(F.lit(run_id).alias("run_id"), F.lit(target).alias("target"), F.lit(feed).alias("feed"),
-                    "file_path", "arrived_at",
+            .select(F.lit(run_id).alias("run_id"), F.lit(target).alias("target"),
+                    F.lit(version).cast("string").alias("version"), F.lit(feed).alias("feed"), "file_path", "arrived_at",
                     F.coalesce("rows_accepted", F.lit(0)).cast("bigint").alias("rows_accepted"),
                     F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected")))
     wh.write_per_file(rows, "ops", LEDGER_TABLE, ["target", "file_path"])

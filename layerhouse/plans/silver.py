@@ -28,13 +28,13 @@ def load_silver_customers(wh: Warehouse, mode: str = "append", source: DataFrame
     table's rows, stamping them with the statement's local time.
     """
     cleaned = clean_customers(wh.table("bronze", "crm_cust_info") if source is None else source)
+    forget_merges(wh)  # first, so that a load stopped after its write can't be merged onto older versions
     if mode == "append":
         wh.insert_columns(cleaned, "silver", "crm_cust_info", CUSTOMER_COLUMNS)
     elif mode == "overwrite":
         wh.overwrite(cleaned.withColumn(AUDIT_COLUMN, F.localtimestamp()), "silver", "crm_cust_info")
     else:
         raise ValueError("mode must be 'append' or 'overwrite'")
-    forget_merges(wh)
     return wh.table("silver", "crm_cust_info")
 
 

@@ -18,13 +18,15 @@ are left in place for a retention job; the library never deletes data.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerhouse.operators.joins import join_keys
 from layerhouse.specs import GOLD, LAYERS, OPS, TABLES
 
 LOG_TABLE = "load_log"
@@ -50,10 +52,11 @@ REJECTS_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-# Landed files already applied to a table (``target``) by a file-by-file load.
+# Landed files applied to a table (``target``).  An entry with a ``version`` counts only while the
+# table stands on that version of its rows, so it takes effect with the switch of the table itself.
 LEDGER_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("target", T.StringType()),
-    T.StructField("feed", T.StringType()),
+    T.StructField("version", T.StringType()), T.StructField("feed", T.StringType()),
     T.StructField("file_path", T.StringType()), T.StructField("arrived_at", T.TimestampType()),
     T.StructField("rows_accepted", T.LongType()), T.StructField("rows_rejected", T.LongType()),
 ])
@@ -61,6 +64,16 @@ LEDGER_SCHEMA = T.StructType([
 OPS_TABLES = {LOG_TABLE: LOG_SCHEMA, REJECTS_TABLE: REJECTS_SCHEMA, LEDGER_TABLE: LEDGER_SCHEMA}
 
 
+def version_id(path: str) -> str:
+    """The name of the version folder that ``path`` lies in."""
+    return re.findall(r"/(v\d{8}T\d{6}-[0-9a-f]{8})(?=/|$)", path)[-1]
+
+
+def landed_key(*columns: str) -> Column:
+    """Name of the folder that holds one landed file's rows."""
+    return F.sha2(F.concat_ws("\u0001", *columns), 256)
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
@@ -125,12 +138,13 @@ class Warehouse:
         load time when an insert leaves it out.
         """
         self.ensure_namespaces()
+        if layer == "silver":
+            self.forget_files([f"silver.{spec.name}" for spec in TABLES])
         for spec in TABLES:
             self.create_table(layer, spec.name, spec.ddl(with_audit=(layer == "silver")))
-        self.forget_files([f"{layer}.{spec.name}" for spec in TABLES])
 
     def forget_files(self, targets: Sequence[str]) -> None:
-        """Drop the ledger's entries for tables whose rows no longer come from them."""
+        """Drop the ledger's entries for tables whose rows no longer come from them, and outdated ones."""
         if not self.exists(OPS, LEDGER_TABLE):
             return
         gone = F.col("target").isin(*targets)
@@ -185,7 +199,7 @@ class Warehouse:
         file is exactly-once.  The table reads all folders as one, with its
         declared columns only.
         """
-        file_key = F.sha2(F.concat_ws("\u0001", *[F.col(k) for k in key]), 256)
+        file_key = landed_key(*key)
         schema = self.table(layer, table).schema
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
                         file_key.alias("landed_file"))
@@ -197,11 +211,26 @@ class Warehouse:
         """Rewrite a table's rows as a new version with fewer, larger files.
 
         File-by-file loads leave one folder per landed file; compacting between
-        runs keeps reads fast.  Rows and schema are unchanged, and a landed
-        file already recorded in the ledger is never loaded again.
+        runs keeps reads fast.  A file's rows move only if the ledger lists the
+        file: those of a load stopped before that are left to its next run.
+        The ledger names the same files for the new version before the table
+        is switched to it.
         """
-        df = self.table(layer, table)
-        self.overwrite(df.repartition(files) if files else df, layer, table)
+        rows, path, target = self.table(layer, table), self._new_version(layer, table), f"{layer}.{table}"
+        names = rows.columns
+        if layer == "bronze" or table == REJECTS_TABLE:
+            listed = self.ledger(target if layer == "bronze" else None)
+            keys = listed.select(landed_key(*(["file_path"] if layer == "bronze" else ["target", "file_path"]))
+                                 .alias("_listed")).distinct()
+            rows = rows.withColumn("_file", F.regexp_extract("_metadata.file_path", "/landed_file=([0-9a-f]{64})/", 1))
+            whole = rows.where(F.col("_file") == "")
+            rows = whole.unionByName(join_keys(rows.where(F.col("_file") != ""), F.col("_file") == F.col("_listed"),
+                                               keys, "left_semi")).select(*names)
+        rows = self._conformed(rows, layer, table)
+        (rows.repartition(files) if files else rows).write.mode("errorifexists").parquet(path)
+        if layer == "bronze":
+            self.append(listed.withColumn("version", F.lit(version_id(path))), OPS, LEDGER_TABLE)
+        self.point_to(layer, table, path)
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         """Append ``df``; columns bind by name and existing rows stay."""
@@ -232,9 +261,17 @@ class Warehouse:
         self.ensure_ops()
         return self.table(OPS, REJECTS_TABLE)
 
-    def ledger(self) -> DataFrame:
+    def ledger(self, target: str | None = None) -> DataFrame:
+        """Landed files whose rows stand in their table now, for one ``target`` such as ``bronze.crm_cust_info`` or all."""
         self.ensure_ops()
-        return self.table(OPS, LEDGER_TABLE)
+        entries = self.table(OPS, LEDGER_TABLE)
+        targets = [target] if target else [f"bronze.{s.name}" for s in TABLES]
+        now = F.col("version").isNull()
+        for name in targets:
+            layer, table = name.split(".")
+            if layer == "bronze" and self.exists(layer, table):
+                now |= (F.col("target") == name) & (F.col("version") == version_id(self.table_location(layer, table)))
+        return entries.where(now & (F.col("target") == target if target else F.lit(True)))
 
     def table_counts(self) -> DataFrame:
         """Rows of every raw and cleaned table: ``layer, table_name, rows``."""

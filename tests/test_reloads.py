@@ -124,3 +124,57 @@ def test_an_impossible_drop_date_is_skipped(spark):
     lines = lines.withColumn("file_path", F.expr("replace(file_path, 'source_x', 'source_crm')"))
     assert [r.drop_date for r in late_files(lines).collect()] == [dt.date(2026, 2, 20)]
     assert ARRIVED.date() == dt.date(2026, 3, 1)
+
+
+class Stopped(BaseException):
+    """Stands for a process that ends in the middle of a load."""
+
+
+def stop(*_args, **_kwargs):
+    raise Stopped
+
+
+@pytest.mark.parametrize("where", ["before the switch", "after the switch"])
+def test_a_stopped_reload_leaves_every_row_once(spark, wh, monkeypatch, where):
+    old, both = customers(spark, "2026-03-01", 1, 2), customers(spark, "2026-03-01", 1, 2).union(customers(spark, "2026-03-02", 3))
+    bronze.load_new_files(wh, old, feeds=["cust_info"])
+    with monkeypatch.context() as m:
+        if where == "before the switch":
+            m.setattr(Warehouse, "point_to", stop)
+        else:
+            m.setattr(bronze, "append_log", stop)
+        with pytest.raises(Stopped):
+            bronze.load_feed(wh, both, "cust_info")
+    bronze.load_new_files(wh, both, feeds=["cust_info"])
+    assert ids(wh) == [1, 2, 3]
+
+
+def test_compacting_after_a_stopped_load_leaves_every_row_once(spark, wh, monkeypatch):
+    first, second = customers(spark, "2026-03-01", 1, 2), customers(spark, "2026-03-02", 3)
+    bronze.load_new_files(wh, first, feeds=["cust_info"])
+    with monkeypatch.context() as m:
+        m.setattr(bronze, "record_files", stop)
+        with pytest.raises(Stopped):
+            bronze.load_new_files(wh, first.union(second), feeds=["cust_info"])
+    wh.compact("bronze", "crm_cust_info")
+    assert ids(wh) == [1, 2]
+    bronze.load_new_files(wh, first.union(second), feeds=["cust_info"])
+    assert ids(wh) == [1, 2, 3]
+    wh.compact("bronze", "crm_cust_info")
+    bronze.load_new_files(wh, first.union(second), feeds=["cust_info"])
+    assert ids(wh) == [1, 2, 3]
+
+
+def test_a_missing_table_fails_its_own_step(spark, wh):
+    wh.spark.sql(f"DROP TABLE {wh.name('bronze', 'crm_sales_details')}")
+    log = sorted(bronze.load_bronze(wh, all_feeds(spark), on_error="report").collect(), key=lambda r: r.step)
+    assert [r.status for r in log] == ["ok", "ok", "failed", "skipped", "skipped", "skipped"]
+    assert log[2].error_condition == "TABLE_OR_VIEW_NOT_FOUND" and log[2].message
+
+
+def test_a_feed_with_only_headers_empties_its_table(spark, wh):
+    bronze.load_feed(wh, customers(spark, "2026-03-01", 1), "cust_info")
+    bronze.load_feed(wh, customers(spark, "2026-03-02"), "cust_info")
+    assert ids(wh) == []
+    bronze.load_new_files(wh, customers(spark, "2026-03-03", 5), feeds=["cust_info"])
+    assert ids(wh) == [5]
