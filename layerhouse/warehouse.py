@@ -177,10 +177,13 @@ class Warehouse:
         self._conformed(df, layer, table).write.mode("errorifexists").parquet(path)
         self.point_to(layer, table, path)
 
-    def write_presentation(self, df: DataFrame, table: str) -> DataFrame:
-        """Overwrite a presentation table, created with the columns of ``df``, and read it back."""
+    def ensure_presentation(self) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace(GOLD)}` "
                        f"LOCATION '{self.location}/{self.namespace(GOLD)}'")
+
+    def write_presentation(self, df: DataFrame, table: str) -> DataFrame:
+        """Overwrite a presentation table, created with the columns of ``df``, and read it back."""
+        self.ensure_presentation()
         if not self.exists(GOLD, table):
             self.create_table(GOLD, table, _ddl(df.schema))
         self.overwrite(df, GOLD, table)
