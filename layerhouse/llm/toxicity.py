@@ -35,7 +35,7 @@ TREES, DEPTH, STEP, BINS, PENALTY, LEAF = 120, 3, 0.1, 64, 1.0, 1.0
 TOXIC = 0.5
 
 # Words kept with their marks by one process.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
 
 # Words addressing a second person in English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours yourself ur du dich dir dein deine euch ihr tu toi ton vous votre vos "
@@ -217,7 +217,7 @@ def _count_beginnings(rows: DataFrame) -> DataFrame:
     """``entry, fold, clean, toxic``: training texts holding each beginning of a word."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", 1 << 20):
                 seen: Counter = Counter()
                 for text, fold_, y in zip(*(part.column(n).to_pylist() for n in ("text", "fold", "y"))):
                     plain = {plain_form(w)[0] for w in set((text or "").split())}
