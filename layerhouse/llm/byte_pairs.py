@@ -29,10 +29,10 @@ from layerhouse.llm.encoding import text_encoder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pairs of tokens, and prefixes of words, whose answers are kept in one process.
-KEPT_PAIRS, KEPT_PREFIXES = 500_000, 400_000
+KEPT_PAIRS, KEPT_PREFIXES = 300_000, 250_000
 
 # Encoded parts of texts kept in one process.
-KEPT_PARTS = 250_000
+KEPT_PARTS = 400_000
 
 # Longest piece (bytes) whose prefixes are kept.
 KEPT_BYTES = 48
