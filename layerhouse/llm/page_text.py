@@ -36,6 +36,9 @@ _RAW = {tag: (re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)|\Z", re.I),
               re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)|(?=</svg[\s/>])|\Z", re.I))
         for tag in ("script", "style", "title", "textarea")}
 
+# Blocks that may be open at once; as in browsers, one opened beyond that takes the place of the innermost.
+DEEPEST = 512
+
 # Elements that a start tag of the same group ends.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
@@ -77,13 +80,14 @@ def _names(attributes: str) -> tuple[str, str | None]:
 @lru_cache(1 << 16)
 def _signs(tag: str, names: str) -> tuple[str, ...]:
     """Evidence from a start tag."""
-    return tuple(sorted({"tag " + tag, *("name " + w for w in _NAME_PART.findall(names))}))
+    found = _NAME_PART.findall(names)
+    return tuple(sorted({"tag " + tag, *(("name " + w for w in found) if found else ["unnamed " + tag])}))
 
 
 def parse(text: str) -> Page:
     """The blocks of a page; unclosed and misplaced tags are closed the way browsers do."""
     page = Page([-1], [0], [("tag page",)], [], [False])
-    stack, tags, at, linked = [0], ["page"], 0, False
+    stack, tags, at, linked, drawings = [0], ["page"], 0, False, 0
     letters, links = [0], [0]
 
     def add(raw: str) -> None:
@@ -101,7 +105,7 @@ def parse(text: str) -> Page:
         if not tag:
             continue
         tag = tag.lower()
-        drawing = tag == "svg" or "svg" in tags
+        drawing = tag == "svg" or drawings > 0
         ended_here = drawing and m[0].endswith("/>")
         if tag in _RAW:
             if not close and not ended_here:
@@ -118,8 +122,10 @@ def parse(text: str) -> Page:
         linked = False
         if close:
             if tag in tags:
-                while tags.pop() != tag:
+                while (last := tags.pop()) != tag:
+                    drawings -= last == "svg"
                     stack.pop()
+                drawings -= last == "svg"
                 stack.pop()
             if not stack:
                 stack, tags = [0], ["page"]
@@ -129,19 +135,27 @@ def parse(text: str) -> Page:
             while tags[-1] in ended | {"p"} and len(tags) > 1:
                 tags.pop()
                 stack.pop()
-        elif tags[-1] == "p":
+        elif tags[-1] in ("p", "button") or tags[-1] == "select" and tag not in ("option", "optgroup"):
             tags.pop()
             stack.pop()
+        if len(stack) > DEEPEST:
+            drawings -= tags.pop() == "svg"
+            stack.pop()
         names, kind = _names(attributes) if attributes else ("", None)
+        if tag in ("header", "footer") and ("article" in tags or "main" in tags):
+            tag_sign = tag + " inside"
+        else:
+            tag_sign = tag
         page.parents.append(stack[-1])
         page.depths.append(page.depths[stack[-1]] + 1)
-        page.signs.append(_signs(tag, names))
+        page.signs.append(_signs(tag_sign, names))
         page.known.append(page.known[stack[-1]] if kind is None else "content" in kind)
         letters.append(0)
         links.append(0)
         if tag not in VOID and not ended_here:
             stack.append(len(page.parents) - 1)
             tags.append(tag)
+            drawings += tag == "svg"
     add(text[at:])
     page.signs = [(*s, f"words {min(4, n.bit_length() // 2)}", f"links {0 if not k else 1 + (2 * k > n)}")
                   for s, n, k in zip(page.signs, letters, links)]
@@ -195,8 +209,7 @@ class Trees:
         up = np.zeros((len(evidence), 2))
         for level in self.levels[:0:-1]:
             up[level] = np.logaddexp(pairs[:, 0] + own[level, :1], pairs[:, 1] + own[level, 1:])
-            for k in (0, 1):
-                own[:, k] += np.bincount(self.parent[level], up[level, k], len(own))
+            np.add.at(own, self.parent[level], up[level])
         down, expected = np.zeros((len(evidence), 2)), np.zeros((2, 2))
         for level in self.levels[1:]:
             above = self.parent[level]
@@ -241,7 +254,7 @@ comments discussion replies reply respond disqus tags pagination pager legal""".
 _MAIN_NAMES = "article content main post entry story text body page single blog news".split()
 
 
-def labelled_pages(count: int = 500, seed: int = 0) -> list[Page]:
+def labelled_pages(count: int = 1000, seed: int = 0) -> list[Page]:
     """Training pages in many common layouts, made up here, with every block known.
 
     Evidence never looks at words themselves, so filler text will do.
@@ -273,18 +286,34 @@ def labelled_pages(count: int = 500, seed: int = 0) -> list[Page]:
             lambda: block("div", pick([links, fill(2, 60), paragraphs(1, 5)]), name),
             lambda: block("section", block("h3", fill(1, 4)) + paragraphs(1, 6), name)])()
 
+    def apart(inside: str) -> str:
+        return inside.replace(">", ' data-kind="other">', 1)
+
     pages = []
     for _ in range(count):
-        inner = block("h1", fill(1, 12)) + paragraphs(*pick([(1, 3), (2, 14)]))
+        wrapper = pick(["article", "article", "article", "main", "div", "section", "plain", "plain", "plain", "none", "none"])
+        title = block("h1", fill(1, 12))
+        if wrapper in ("article", "main") and rng.random() < 0.3:
+            title = block("header", title + pick(["", f"<p>{fill(2, 12)}</p>"]))
+        inner = title + paragraphs(*pick([(1, 3), (2, 14)]))
+        if wrapper == "none" and rng.random() < 0.5:
+            inner = title * int(rng.integers(0, 2)) + pick(["<br>", "\n"]).join(fill(20, 200) for _ in range(rng.integers(1, 5)))
         for _ in range(rng.integers(0, 3)):
-            inner += other().replace(">", ' data-kind="other">', 1) + paragraphs(0, 4)
-        tag = pick(["article", "article", "main", "div", "section"])
-        name = pick(_MAIN_NAMES) if tag in ("div", "section") or rng.random() < 0.4 else ""
-        main = block(tag, inner, name).replace(">", ' data-kind="content">', 1)
-        if rng.random() < 0.4:
-            main = block(pick(["div", "main", "section"]), main + other(), pick(["", "wrapper", "container", "layout"]))
-        before, after = ("".join(other() for _ in range(rng.integers(0, 4))) for _ in range(2))
-        pages.append(parse(f"<html><head><meta></head><body>{before}{main}{after}</body></html>"))
+            inner += apart(other()) + paragraphs(0, 4)
+        if rng.random() < 0.2:
+            inner += apart(block(pick(["button", "noscript", "select", "footer"]), fill(1, 12)))
+        before, after = ([other() for _ in range(rng.integers(0, 4))] for _ in range(2))
+        kind = ""
+        if wrapper == "none":
+            # The text stands in the body itself, beside the page's other parts.
+            main, kind, before, after = inner, ' data-kind="content"', map(apart, before), map(apart, after)
+        else:
+            tag = "div" if wrapper == "plain" else wrapper
+            name = pick(_MAIN_NAMES) if wrapper in ("div", "section") or wrapper != "plain" and rng.random() < 0.4 else ""
+            main = block(tag, inner, name).replace(">", ' data-kind="content">', 1)
+            if rng.random() < 0.4:
+                main = block(pick(["div", "main", "section"]), main + other(), pick(["", "wrapper", "container", "layout"]))
+        pages.append(parse(f"<html><head><meta></head><body{kind}>{''.join(before)}{main}{''.join(after)}</body></html>"))
     return pages
 
 
