@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from layerhouse.session import new_work_dir
 
@@ -34,7 +35,7 @@ def map_texts(df: DataFrame, column: str, fn: Callable[[pa.RecordBatch], dict],
     With ``setup``, its result, made once per task, is passed to ``fn`` as a
     second argument.
     """
-    names = [x.strip().split()[0] for x in schema.split(",")]
+    names = StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         extra = () if setup is None else (setup(),)

@@ -25,8 +25,8 @@ from layerhouse.llm.batches import map_texts, text_slices
 
 UNKNOWN = "und"
 
-# Labelled documents learned from for each language, and the least number of them a word of the lexicon is in.
-TRAIN_DOCUMENTS, LEXICON_DOCUMENTS = 200, 3
+# Labelled documents learned from for each language, and the least share of all those a feature is in (one in so many).
+TRAIN_DOCUMENTS, LEXICON_SHARE = 200, 250
 
 # Features kept, words in a training sequence, sequences in a step, and steps.
 FEATURES, SEQUENCE, SEQUENCES, STEPS = 40_000, 48, 64, 120
@@ -69,7 +69,7 @@ class LanguageModel:
         if self.scores is None or len(self.words) > KEPT_WORDS:
             self.words, self.scores = {}, np.zeros((0, len(self.languages)))
         new = list(set(tokens).difference(self.words))
-        letters = ["".join(_LETTERS.findall(t.lower())) for t in new]
+        letters = [t.lower() if t.isascii() and t.isalpha() else "".join(_LETTERS.findall(t.lower())) for t in new]
         distinct = list({w for w in letters if w}.difference(self.words))
         row = {w: len(self.scores) + i for i, w in enumerate(distinct)}
         self.scores = np.concatenate([self.scores, self.score_words(distinct)])
@@ -98,6 +98,19 @@ class LanguageModel:
             best[document[at]], score[document[at]] = mean.argmax(axis=1), mean.max(axis=1)
         return [UNKNOWN if b < 0 else self.languages[b] for b in best], np.clip(score, 0, 1)
 
+    def spans(self, texts: list[str | None]) -> list[list[dict]]:
+        """Runs of words in one language for each whole text."""
+        out = []
+        for text in texts:
+            words = (text or "").split()
+            lettered = np.flatnonzero(self._rows(words) >= 0) if words else np.zeros(0, np.int64)
+            label = self._chances([text])[1].argmax(axis=1) if len(lettered) else lettered
+            turns = np.flatnonzero(np.append(True, label[1:] != label[:-1])) if len(label) else lettered
+            first = [0, *lettered[turns[1:]].tolist()]
+            out.append([{"language": self.languages[label[t]], "first_word": a, "last_word": b - 1}
+                        for t, a, b in zip(turns, first, [*first[1:], len(words)])])
+        return out
+
     def fits(self, texts: list[str | None]) -> np.ndarray:
         """How well the words of each whole text fit learned languages, whichever each is in; 0 if none is known.
 
@@ -123,10 +136,12 @@ def _sums(table: np.ndarray, rows: list[list[int]]) -> np.ndarray:
     return out
 
 
-def marginals(scores: np.ndarray, start: np.ndarray, change: np.ndarray, first: np.ndarray) -> np.ndarray:
+def marginals(scores: np.ndarray, start: np.ndarray, change: np.ndarray, first: np.ndarray,
+              changes: np.ndarray | None = None) -> np.ndarray:
     """Probability of each label at each word, for many sequences laid end to end.
 
-    ``start`` marks the first word of each sequence.  The words are cut into
+    ``start`` marks the first word of each sequence.  ``changes``, if given,
+    gets the expected number of each pair of neighbouring labels added.  The words are cut into
     blocks handled side by side: a first pass finds how each block carries
     probabilities from end to end, which gives the values at its edges.
     """
@@ -164,8 +179,13 @@ def marginals(scores: np.ndarray, start: np.ndarray, change: np.ndarray, first:
         forward[t] = a
     b = right
     for t in range(CHAIN - 1, -1, -1):
+        before = forward[t - 1] if t else left
         forward[t] *= b
         b = b * emit[:, t]
+        if changes is not None:
+            pair = before[:, :, None] * move * b[:, None, :]
+            inside = ~fresh[:, t]
+            changes += (pair[inside] / pair[inside].sum(axis=(1, 2), keepdims=True)).sum(axis=0)
         b = np.where(fresh[:, t, None], 1.0, b @ move.T)
         b = b / b.sum(axis=1, keepdims=True)
     out = forward.transpose(1, 0, 2).reshape(-1, k)[:n]
@@ -189,7 +209,7 @@ def fit(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
     texts_with: Counter[str] = Counter()
     for i in keep:
         texts_with.update({f for w in set(words[i]) for f in word_features(w)})
-    common = sorted((f for f, c in texts_with.items() if c >= LEXICON_DOCUMENTS or len(keep) < 50),
+    common = sorted((f for f, c in texts_with.items() if c * LEXICON_SHARE >= len(keep)),
                     key=lambda f: (-texts_with[f], f))[:FEATURES]
     features = {f: i for i, f in enumerate(common)}
     rows_of: dict[str, list[int]] = {}
@@ -216,16 +236,13 @@ def fit(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
         row = np.fromiter((f for r in rows for f in r), dtype=np.int64, count=len(word))
         scores = _sums(weights, rows)
         start = np.arange(n) % SEQUENCE == 0
-        chance = marginals(scores, start, change, first)
+        expected, seen = np.zeros((k, k)), np.zeros((k, k))
+        chance = marginals(scores, start, change, first, expected)
         error = np.eye(k)[truth] - chance
         d_weights = np.stack([np.bincount(row, error[word, j], len(weights)) for j in range(k)], axis=1)
-        # Expected changes, from the probabilities of both neighbours and the transition between them.
-        pair = chance[:-1, :, None] * chance[1:, None, :] * np.exp(change - change.max())
         inside = ~start[1:]
-        pair = pair[inside] / pair[inside].sum(axis=(1, 2), keepdims=True)
-        seen = np.zeros((k, k))
         np.add.at(seen, (truth[:-1][inside], truth[1:][inside]), 1)
-        steps = (d_weights, seen - pair.sum(axis=0), error[start].sum(axis=0))
+        steps = (d_weights, seen - expected, error[start].sum(axis=0))
         for w, g, s in zip((weights, change, first), steps, squares):
             g = g / SEQUENCES - 1e-4 * w
             s += g * g
@@ -237,13 +254,19 @@ def learn_languages(documents: DataFrame, text: str = "text", language: str = "l
                     per_language: int = TRAIN_DOCUMENTS) -> LanguageModel:
     """Learn from at most ``per_language`` different labelled texts of each language, chosen by a hash of the text.
 
-    The hashes are ranked first, so only the chosen texts leave the tasks.
+    Hashes are compared first, and of those only the ones below which about
+    as many different texts of the language lie as wanted, so neither texts
+    nor hashes pile up in one task.
     """
     rows = documents.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
         F.col(text).alias("text"), F.col(language).alias("language"), F.xxhash64(text).alias("hash"))
+    # The distinct count is an estimate, within a few percent; the margin makes up for it.
+    share = (1.3 * per_language + 100) / F.approx_count_distinct("hash")
+    below = rows.groupBy("language").agg(((2 * F.least(share, F.lit(1.0)) - 1) * float(1 << 63)).alias("below"))
     least = Window.partitionBy("language").orderBy("hash")
-    last = rows.select("language", "hash").distinct().withColumn("place", F.row_number().over(least)).where(
-        F.col("place") <= per_language).groupBy("language").agg(F.max("hash").alias("last"))
+    last = rows.select("language", "hash").join(F.broadcast(below), "language").where("hash <= below").distinct().withColumn(
+        "place", F.row_number().over(least)).where(F.col("place") <= per_language).groupBy("language").agg(
+        F.max("hash").alias("last"))
     # One row for each language.
     chosen = rows.join(F.broadcast(last), "language").where("hash <= last").groupBy("language", "hash").agg(
         F.min("text").alias("text")).orderBy("language", "hash").collect()
@@ -267,6 +290,24 @@ def predict_languages(documents: DataFrame, model: LanguageModel, key: str = "do
     return map_texts(rows, "text", run, f"{key} {kind}, lang_pred string, score double", lambda: shared.value)
 
 
+def language_spans(documents: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key, spans``: the passages of every whole text by language, for texts that change between languages.
+
+    A span has ``language``, ``first_word`` and ``last_word``, counted from 0
+    over the words between white space.  A word without letters belongs to
+    the span before it, or to the first one.  A text without letters has none.
+    """
+    def run(rows: pa.RecordBatch, model_: LanguageModel) -> dict:
+        return {key: rows.column("key"), "spans": pa.array(model_.spans(rows.column("text").to_pylist()), kind)}
+
+    kind = pa.list_(pa.struct([("language", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64())]))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return map_texts(rows, "text", run, f"{key} {documents.schema[key].dataType.simpleString()}, "
+                     "spans array<struct<language: string, first_word: bigint, last_word: bigint>>",
+                     lambda: shared.value)
+
+
 def keep_known_language(documents: DataFrame, model: LanguageModel, text: str = "text",
                         min_score: float = 0.35) -> DataFrame:
     """Rows whose text's words fit learned languages, one or several, by ``min_score`` or more; all columns stay.

@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from layerhouse.llm.batches import sorted_groups, store, vectors
+from layerhouse.llm.batches import hashed_sample, sorted_groups, store, vectors
 from layerhouse.llm.embedding_links import usable
 
 # Vectors from which the trees' splits are drawn, vectors in a leaf, and the least levels of a tree.
 SAMPLE, LEAF, LEVELS = 20_000, 1024, 6
 
+# Sampled vectors that the search effort is tried on, and the shares tried.
+PROBES, EFFORTS = 200, (0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+
 # Queries compared with a leaf at once.
 QUERIES_AT_ONCE = 2048
 
@@ -59,14 +62,15 @@ class Tree:
         return [[level[i].tolist() for level in levels] for i in range(len(x))]
 
 
-def search_leaves(margins: list, sizes: list[list[float]], share: float) -> list[tuple[int, int]]:
+def search_leaves(margins: list, sizes: list[list[float]], share: float, least: float = 0.0) -> list[tuple[int, int]]:
     """``(tree, leaf)`` in the order of one shared queue until the leaves of all trees cover ``share`` of the vectors.
 
     Trees are drawn apart, so what one leaves out another covers by chance.
+    The leaves of at least one tree hold ``least`` of the vectors for certain.
     """
     queue = [(0.0, tree, 0, 0) for tree in range(len(margins))]
     found, open_ = [], [1.0] * len(margins)
-    while queue and math.prod(open_) > 1 - share:
+    while queue and (math.prod(open_) > 1 - share or 1 - min(open_) < least - 1e-9):
         crossed, tree, level, node = heapq.heappop(queue)
         while level < len(margins[tree]):
             beyond = margins[tree][level][node]
@@ -78,6 +82,25 @@ def search_leaves(margins: list, sizes: list[list[float]], share: float) -> list
     return found
 
 
+def effort(forest: list[Tree], sample: np.ndarray, k: int, recall: float) -> float:
+    """The least share of the vectors to search for ``recall``, measured on sampled vectors against brute force."""
+    asked = sample[:PROBES]
+    score = asked @ sample.T
+    score[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
+    best = np.argsort(-score, axis=1, kind="stable")[:, :max(1, min(k, len(sample) - 1))]
+    leaves = [t.leaves(sample) for t in forest]
+    margins = list(zip(*(t.margins(asked) for t in forest)))
+    sizes = [t.sizes.tolist() for t in forest]
+    for share in EFFORTS:
+        hits = 0
+        for near, margin in zip(best, margins):
+            found = set(search_leaves(margin, sizes, share))
+            hits += sum(any((n, leaf[i]) in found for n, leaf in enumerate(leaves)) for i in near.tolist())
+        if hits >= recall * best.size:
+            return share
+    return 1.0
+
+
 class Best:
     """The ``k`` best answers of each query among those a task has found, given out when there are many."""
 
@@ -112,15 +135,15 @@ class Best:
 
 
 def nearest(df: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding",
-            trees: int = 6, share: float = 0.8, seed: int = 0) -> DataFrame:
+            trees: int = 6, recall: float = 0.95, seed: int = 0) -> DataFrame:
     """``query_id, rank, key, score``: the ``k`` rows of ``df`` of largest inner product with each query.
 
     ``queries`` has the same two columns; a query is never its own neighbour.
     Scores are inner products in double precision, ties go to the smaller
     key, and fewer than ``k`` rows are given only if there are no more.
-    ``share`` is the search effort, the share of all vectors in the leaves
-    searched.  Vectors without any structure need most of them for a recall
-    over 0.9; for clustered ones a small share will do.  Rows that are null, zero, hold a
+    The share of the vectors searched is the least that finds ``recall`` of
+    the true answers among sampled vectors: most of them where vectors have
+    no structure, few where they cluster.  Rows that are null, zero, hold a
     null or non-finite component or are not of the commonest length take no
     part.  Of equal vectors only the ``k + 1`` with the smallest keys can be
     answers, so no more are indexed.  Other columns are ignored.
@@ -136,13 +159,15 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id",
     same = Window.partitionBy("vector").orderBy("id")
     rows = rows.where(F.size("vector") == dim).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
     rows = store(rows.select("id", "vector"), "indexed")
-    sample = rows.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow().column(0)
+    sample = hashed_sample(rows, SAMPLE, "id").select("vector").toArrow().column(0)
     sample = vectors(sample, dim)
     deepest = int(math.log2(max(1, len(sample) / 8)))
     depth = min(deepest, max(LEVELS, round(math.log2(max(1, total / LEAF)))))
     rng = np.random.default_rng(seed)
     forest = [Tree(sample, depth, rng) for _ in range(trees)]
     sizes = [t.sizes.tolist() for t in forest]
+    share = effort(forest, sample, k, recall)
+    least = min(1.0, (k + 1) / total)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -154,7 +179,7 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id",
         for b in batches:
             x = vectors(b.column("vector"), dim)
             margins = [t.margins(x) for t in forest]
-            found = [search_leaves([m[i] for m in margins], sizes, share) for i in range(len(x))]
+            found = [search_leaves([m[i] for m in margins], sizes, share, least) for i in range(len(x))]
             row = np.repeat(np.arange(len(x)), [len(f) for f in found])
             where = np.array([p for f in found for p in f], dtype=np.int64).reshape(-1, 2)
             for at in range(0, len(row), 20_000):
@@ -168,14 +193,17 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id",
             ids, x = group.column("id").to_numpy(), vectors(group.column("vector"), dim)
             order = np.argsort(ids[~asks], kind="stable")
             ids_in, x_in = ids[~asks][order], x[~asks][order]
+            longest = np.linalg.norm(x_in, axis=1).max(initial=0)
             for at in range(0, int(asks.sum()) if len(ids_in) else 0, QUERIES_AT_ONCE):
                 q, xq = ids[asks][at:at + QUERIES_AT_ONCE], x[asks][at:at + QUERIES_AT_ONCE]
-                score = np.round(xq @ x_in.T, 13)  # equal vectors may differ in the last bits
+                score = xq @ x_in.T
                 score[q[:, None] == ids_in[None, :]] = -np.inf
-                best = np.argsort(-score, axis=1, kind="stable")[:, :k]
-                value = np.take_along_axis(score, best, axis=1)
-                row, col = np.nonzero(value > -np.inf)
-                held.add(q[row], ids_in[best[row, col]], value[row, col])
+                # The product of whole matrices may differ in the last bits, even between equal vectors.
+                # So all near the k-th best stay, and are scored again one by one.
+                last = np.partition(score, -min(k, len(x_in)), axis=1)[:, -min(k, len(x_in))]
+                slack = 1e-12 * np.linalg.norm(xq, axis=1) * longest
+                row, col = np.nonzero((score >= (last - slack)[:, None]) & (score > -np.inf))
+                held.add(q[row], ids_in[col], np.einsum("ij,ij->i", xq[row], x_in[col]))
                 if held.full():
                     yield held.take()
         yield held.take()

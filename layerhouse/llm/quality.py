@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerhouse.llm.batches import text_slices
+from layerhouse.llm.batches import hashed_sample, text_slices
 
 STATISTICS = ("words", "word_length", "repeated", "distinct", "upper", "signs", "bars", "digits", "accents",
               "lines", "stops")
@@ -158,7 +158,7 @@ def learn_quality(rows: DataFrame, stats: str, label: str = "quality", limit: in
                   seed: int = 0) -> QualityModel:
     """Learn from at most ``limit`` rows with statistics and a 0/1 label, chosen by a hash of the statistics."""
     chosen = rows.where(F.col(label).isin(0, 1)).select(F.col(label).alias("y"), F.col(stats).alias("s"))
-    chosen = chosen.orderBy(F.xxhash64("s"), "y").limit(limit).collect()
+    chosen = hashed_sample(chosen, limit, "s", "y").collect()
     x = np.array([list(r.s) for r in chosen], dtype=np.float64).reshape(-1, len(STATISTICS))
     return fit(x, np.array([r.y for r in chosen], dtype=np.float64), seed)
 

@@ -354,3 +354,46 @@ def test_packing_search_ends_on_hard_lengths():
         assert sum(n * each for n, each in filling) <= 2048
         used.update({n: each * times for n, each in filling})
     assert used == counts
+
+
+PARAGRAPH = "<p>" + " ".join(["river"] * 43) + " x.</p>"
+
+
+@pytest.mark.parametrize("main,words", [
+    ("river " * 440, 440), (PARAGRAPH * 5, 220), (f"<div>{PARAGRAPH * 3}</div>", 132),
+    ("<article><header><h1>Title of it</h1></header><p>" + "river " * 21 + "</p><p>" + "water " * 20 + "</p></article>", 44),
+    (f"<article>{PARAGRAPH * 2}<button>Click me</button><noscript>Turn it on</noscript></article>", 88)])
+def test_articles_without_usual_wrappers_are_found(main, words):
+    page = ("<html><body><header><h1>My site</h1><p>Daily things</p></header><nav><ul><li><a href='/'>Home</a></li></ul></nav>"
+            f"{main}<footer>Copyright 2024, all rights reserved</footer></body></html>")
+    assert len(page_text.page_model().extract([page])[0].split()) == words
+
+
+def test_expected_changes_equal_every_path():
+    rng = np.random.default_rng(4)
+    scores, change, first = rng.normal(size=(5, 3)), rng.normal(size=(3, 3)), rng.normal(size=3)
+    start = np.array([True, False, False, True, False])
+    got = np.zeros((3, 3))
+    language.marginals(scores, start, change, first, got)
+    want = np.zeros((3, 3))
+    for part in (range(3), range(3, 5)):
+        total, seen = 0.0, np.zeros((3, 3))
+        for path in np.ndindex(*(3,) * len(part)):
+            weight = np.exp(first[path[0]] + sum(scores[w, p] for w, p in zip(part, path))
+                            + sum(change[a, b] for a, b in zip(path, path[1:])))
+            total += weight
+            for a, b in zip(path, path[1:]):
+                seen[a, b] += weight
+        want += seen / total
+    assert np.allclose(got, want)
+
+
+def test_passages_in_two_languages_are_told_apart(spark):
+    # Two languages made up for the test.
+    rng = np.random.default_rng(2)
+    sets = {"aa": ["kato", "kali", "kamo", "kasu", "kane"], "bb": ["wirx", "worx", "wexx", "wanx", "wulx"]}
+    say = lambda name, n: " ".join(rng.choice(sets[name], n))
+    model = language.fit([say(n, 30) for n in sets for _ in range(30)], [n for n in sets for _ in range(30)])
+    df = spark.createDataFrame([(1, f"12 {say('aa', 20)} 7 {say('bb', 30)} !"), (2, None), (3, "1 2")], "doc_id long, text string")
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in language.language_spans(df, model).collect()}
+    assert got == {1: [("aa", 0, 21), ("bb", 22, 52)], 2: [], 3: []}

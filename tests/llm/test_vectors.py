@@ -96,3 +96,19 @@ def test_components_of_chains_hubs_and_rings(spark):
         assert len({roots[n] for n in nodes}) == 1
     assert len(set(roots.values())) == 3
     assert connected(edges.where("a < 0")).count() == 0
+
+
+@pytest.mark.parametrize("n", [2, 18, 21, 24, 40])
+def test_small_tables_give_every_neighbour(spark, n):
+    x = np.random.default_rng(n).normal(size=(n, 8))
+    for scale in (1.0, 1e-8):
+        rows = [(i, [float(v) for v in row * scale]) for i, row in enumerate(x)]
+        df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        got = nearest(df, df).collect()
+        want = {(q, r + 1, int(i)) for q in range(n) for r, i in
+                enumerate(sorted((i for i in range(n) if i != q), key=lambda i: -float(x[i] @ x[q]))[:20])}
+        found = {(r.query_id, r["rank"], r.vec_id) for r in got}
+        assert len(found) == n * min(20, n - 1)
+        if n <= 21:
+            assert found == want
+        assert all(abs(r.score / scale ** 2 - x[r.query_id] @ x[r.vec_id]) < 1e-12 for r in got)
