@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from layerhouse.llm import language, packing, quality, simhash
-from layerhouse.llm.batches import store
+from layerhouse.llm.batches import hashed_sample, store
 from layerhouse.llm.jobs import held_out, table, tokenizer_file
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
     labels = table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "quality")
-    chosen = labels.orderBy(F.xxhash64("doc_id")).limit(quality.TRAIN_ROWS)
+    chosen = hashed_sample(labels, quality.TRAIN_ROWS, "doc_id")
     # At most TRAIN_ROWS rows of two numbers: small enough for every task.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    model = quality.learn_quality(quality.with_statistics(rows, "text", "stats"), "stats")
+    rows = store(quality.with_statistics(rows, "text", "stats").select("stats", "quality"), "quality-training")
+    model = quality.learn_quality(rows, "stats")
     return quality.keep_good(docs, model)
 
 
@@ -39,7 +40,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """
     groups = simhash.near_duplicates(docs)
     gone = store(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("gone")).distinct(), "gone")
-    left = docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    left = docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
     name = "copy"
     while name in docs.columns:
         name += "_"
