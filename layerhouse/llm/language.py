@@ -218,6 +218,8 @@ def fit(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
 
     k, rng = len(languages), np.random.default_rng(seed)
     weights, change, first = np.zeros((len(features), k)), np.zeros((k, k)), np.zeros(k)
+    if k == 1:  # nothing to tell apart: every known feature speaks for the one language
+        return LanguageModel(languages, features, weights + 1, change, first)
     squares = [np.full_like(w, 1e-6) for w in (weights, change, first)]
     for _ in range(STEPS):
         tokens, truth = [], []
