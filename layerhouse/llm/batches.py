@@ -62,8 +62,12 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Yield the rows of each run of equal ``keys`` from batches sorted by those columns."""
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str], part: int | None = None) -> Iterator[pa.Table]:
+    """Yield the rows of each run of equal ``keys`` from batches sorted by those columns.
+
+    With ``part``, a run is given in parts as soon as that many of its rows
+    have come, so a long run is never held whole.
+    """
     held: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
@@ -85,6 +89,9 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
             held, start = [], int(cut)
         held.append(batch.slice(start))
         last = tuple(c[-1] for c in cols)
+        if part and sum(b.num_rows for b in held) >= part:
+            yield pa.Table.from_batches(held)
+            held = []
     if held:
         yield pa.Table.from_batches(held)
 

@@ -27,6 +27,9 @@ SAMPLE, LEAF, LEVELS = 20_000, 1024, 6
 # Sampled vectors that the search effort is tried on, and the shares tried.
 PROBES, EFFORTS = 200, (0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 
+# Vectors in a region: neighbouring leaves of a tree that one task handles, so that it merges their answers.
+REGION = 16_384
+
 # Queries compared with a leaf at once.
 QUERIES_AT_ONCE = 2048
 
@@ -187,15 +190,19 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id",
                 yield _placed(b.take(pa.array(row[part])), where[part, 0], where[part, 1], True)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = Best(k)
-        for group in sorted_groups(batches, ["tree", "leaf"]):
-            asks = group.column("asks").to_numpy()
+        held, leaf = Best(k), None
+        # A leaf's vectors come before its queries, which pass by in parts however many there are.
+        for group in sorted_groups(batches, ["tree", "leaf", "asks"], QUERIES_AT_ONCE):
+            here, asks = (group["tree"][0].as_py(), group["leaf"][0].as_py()), group["asks"][0].as_py()
             ids, x = group.column("id").to_numpy(), vectors(group.column("vector"), dim)
-            order = np.argsort(ids[~asks], kind="stable")
-            ids_in, x_in = ids[~asks][order], x[~asks][order]
-            longest = np.linalg.norm(x_in, axis=1).max(initial=0)
-            for at in range(0, int(asks.sum()) if len(ids_in) else 0, QUERIES_AT_ONCE):
-                q, xq = ids[asks][at:at + QUERIES_AT_ONCE], x[asks][at:at + QUERIES_AT_ONCE]
+            if not asks:
+                same_leaf = here == leaf
+                ids_in = np.concatenate([ids_in, ids]) if same_leaf else ids
+                x_in = np.concatenate([x_in, x]) if same_leaf else x
+                longest, leaf = np.linalg.norm(x_in, axis=1).max(), here
+                continue
+            for at in range(0, len(ids) if here == leaf else 0, QUERIES_AT_ONCE):
+                q, xq = ids[at:at + QUERIES_AT_ONCE], x[at:at + QUERIES_AT_ONCE]
                 score = xq @ x_in.T
                 score[q[:, None] == ids_in[None, :]] = -np.inf
                 # The product of whole matrices may differ in the last bits, even between equal vectors.
@@ -212,7 +219,9 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id",
     placed = f"tree int, leaf int, asks boolean, id long, vector {kind}"
     both = rows.mapInArrow(index, placed).union(asked.where(F.size("vector") == dim).select(
         "id", F.col("vector").cast(kind).alias("vector")).mapInArrow(probe, placed))
-    hits = both.repartition("tree", "leaf").sortWithinPartitions("tree", "leaf").mapInArrow(
+    # Regions hold about as many vectors at any size, so the answers given for a query don't grow with the tasks.
+    below = depth - min(depth, max(0, round(math.log2(total / REGION))))
+    hits = both.repartition("tree", F.shiftright("leaf", below)).sortWithinPartitions("tree", "leaf", "asks").mapInArrow(
         compare, "query_id long, found long, score double")
     hits = hits.groupBy("query_id", "found").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "found")
