@@ -13,9 +13,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,7 +34,7 @@ TRAIN_DOCUMENTS, LEXICON_SHARE = 200, 250
 FEATURES, SEQUENCE, SEQUENCES, STEPS = 40_000, 48, 64, 120
 
 # Words whose scores are kept by one process, and words in one block of the forward-backward pass.
-KEPT_WORDS, CHAIN = 400_000, 128
+KEPT_WORDS, CHAIN = 1_000_000, 128
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -60,9 +62,16 @@ class LanguageModel:
 
     def score_words(self, words: list[str]) -> np.ndarray:
         """Language scores of lower-case words of letters."""
-        get = self.features.get
-        rows = [[r for r in map(get, word_features(w)) if r is not None] for w in words]
-        return _sums(self.weights, rows)
+        found = [word_features(w) for w in words]
+        if not found:
+            return np.zeros((0, len(self.languages)))
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        # Features that weren't learned take the row of zeros after the last one.
+        unknown = len(self.weights)
+        rows = np.fromiter(map(self.features.get, chain.from_iterable(found), repeat(unknown)), dtype=np.int64,
+                           count=sizes.sum())
+        weights = np.vstack([self.weights, np.zeros(len(self.languages))])
+        return np.add.reduceat(weights[rows], np.cumsum(sizes) - sizes)
 
     def _rows(self, tokens: list[str]) -> np.ndarray:
         """Rows of ``scores`` for tokens, -1 for those without a letter."""
@@ -79,9 +88,11 @@ class LanguageModel:
 
     def _chances(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each word with a letter: its text, the probability of each language, and whether any feature is known."""
-        split = [(t or "").split() for t in texts]
-        rows = self._rows([w for words in split for w in words])
-        document = np.repeat(np.arange(len(split)), [len(s) for s in split])[rows >= 0]
+        split = pc.utf8_split_whitespace(pa.array(texts, pa.string()))
+        words = split.flatten().dictionary_encode()
+        rows = self._rows(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        length = pc.fill_null(pc.list_value_length(split), 0).to_numpy()
+        document = np.repeat(np.arange(len(split)), length)[rows >= 0]
         scores = self.scores[rows[rows >= 0]]
         if not len(scores):
             return document, scores, np.zeros(0, dtype=bool)
@@ -147,49 +158,49 @@ def marginals(scores: np.ndarray, start: np.ndarray, change: np.ndarray, first:
     """
     n, k = scores.shape
     blocks = -(-n // CHAIN)
+    # The blocks come last in every array, so that each step works on long rows.
     emit = np.ones((blocks * CHAIN, k))
     emit[:n] = np.exp(scores - scores.max(axis=1, keepdims=True))
-    emit = emit.reshape(blocks, CHAIN, k)
+    emit = np.ascontiguousarray(emit.reshape(blocks, CHAIN, k).transpose(1, 2, 0))
     fresh = np.ones(blocks * CHAIN, dtype=bool)
     fresh[:n] = start
-    fresh = fresh.reshape(blocks, CHAIN)
-    move, begin = np.exp(change - change.max()), np.exp(first - first.max())
+    fresh = np.ascontiguousarray(fresh.reshape(blocks, CHAIN).T)
+    move, begin = np.exp(change - change.max()), np.exp(first - first.max())[:, None]
 
-    through = np.broadcast_to(np.eye(k), (blocks, k, k)).copy()
+    through = np.repeat(np.eye(k)[:, :, None], blocks, axis=2)
     for t in range(CHAIN):
-        after = (through.reshape(-1, k) @ move).reshape(blocks, k, k)
-        new = fresh[:, t]
-        if new.any():
-            after[new] = through[new].sum(axis=2, keepdims=True) * begin
-        through = after * emit[:, t, None, :]
-        through /= through.max(axis=(1, 2), keepdims=True)
-    left, right = np.ones((blocks, k)), np.ones((blocks, k))
+        after = move.T @ through
+        new = np.flatnonzero(fresh[t])
+        if len(new):
+            after[:, :, new] = through[:, :, new].sum(axis=1, keepdims=True) * begin
+        through = after * emit[t]
+        through /= through.max(axis=(0, 1))
+    left, right = np.ones((k, blocks)), np.ones((k, blocks))
     for b in range(1, blocks):
-        left[b] = left[b - 1] @ through[b - 1]
-        left[b] /= left[b].sum()
+        edge = left[:, b - 1] @ through[:, :, b - 1]
+        left[:, b] = edge / edge.sum()
     for b in range(blocks - 1, 0, -1):
-        right[b - 1] = through[b] @ right[b]
-        right[b - 1] /= right[b - 1].sum()
+        edge = through[:, :, b] @ right[:, b]
+        right[:, b - 1] = edge / edge.sum()
 
-    forward = np.empty((CHAIN, blocks, k))
+    forward = np.empty((CHAIN, k, blocks))
     a = left
     for t in range(CHAIN):
-        a = np.where(fresh[:, t, None], begin, a @ move) * emit[:, t]
-        a = a / a.sum(axis=1, keepdims=True)
+        a = np.where(fresh[t], begin, move.T @ a) * emit[t]
+        a /= a.sum(axis=0)
         forward[t] = a
     b = right
     for t in range(CHAIN - 1, -1, -1):
         before = forward[t - 1] if t else left
         forward[t] *= b
-        b = b * emit[:, t]
+        b = b * emit[t]
         if changes is not None:
-            pair = before[:, :, None] * move * b[:, None, :]
-            inside = ~fresh[:, t]
-            changes += (pair[inside] / pair[inside].sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-        b = np.where(fresh[:, t, None], 1.0, b @ move.T)
-        b = b / b.sum(axis=1, keepdims=True)
-    out = forward.transpose(1, 0, 2).reshape(-1, k)[:n]
-    return out / out.sum(axis=1, keepdims=True)
+            pair = (before[:, None] * move[:, :, None] * b)[:, :, ~fresh[t]]
+            changes += (pair / pair.sum(axis=(0, 1))).sum(axis=2)
+        b = np.where(fresh[t], 1.0, move @ b)
+        b /= b.sum(axis=0)
+    forward /= forward.sum(axis=1, keepdims=True)
+    return forward.transpose(2, 0, 1).reshape(-1, k)[:n]
 
 
 def fit(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
