@@ -45,6 +45,32 @@ def gnu_notices(name: str, version: str, date: str) -> str:
     return "|".join(w.format(name=f"gnu {name} public license", version=version, date=date) for w in _GNU_WORDINGS)
 
 
+# Creative Commons licences: their short names, and their names in published notices.
+CREATIVE_COMMONS = {
+    "cc-by": "attribution",
+    "cc-by-sa": "attribution sharealike",
+    "cc-by-nd": "attribution noderivatives",
+    "cc-by-nc": "attribution noncommercial",
+    "cc-by-nc-sa": "attribution noncommercial sharealike",
+    "cc-by-nc-nd": "attribution noncommercial noderivatives",
+}
+
+# Licence identifiers that source files name behind "SPDX-License-Identifier:", with their labels.
+IDENTIFIERS = {
+    "MIT": "mit", "ISC": "isc", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "Apache-2.0": "apache-2",
+    "GPL-2.0": "gpl-2", "GPL-3.0": "gpl-3", "LGPL-2.0": "lgpl-2", "LGPL-2.1": "lgpl-2.1", "LGPL-3.0": "lgpl-3",
+    "AGPL-3.0": "agpl-3", "MPL-2.0": "mpl-2", "EPL-1.0": "epl-1", "EPL-2.0": "epl-2", "Unlicense": "unlicense",
+    "CC0-1.0": "cc0", "CC-BY-4.0": "cc-by", "CC-BY-SA-4.0": "cc-by-sa", "CC-BY-NC-4.0": "cc-by-nc",
+}
+
+
+def creative_commons_notices(name: str) -> str:
+    """The wordings for one Creative Commons licence in its versions, parted by bars."""
+    older = name.replace("noderivatives", "noderivs")
+    return "|".join([f"[creative commons {name} 4 0]",
+                     *(f"[creative commons {older} {version}]" for version in ("3 0", "2 5", "2 0", "1 0"))])
+
+
 # Opening words of common notices; the parts in brackets must stand in a text word for word.  Bars part other wordings.
 NOTICES = {
     "mit": "[permission is hereby granted free of charge to any person obtaining a copy] of this software and "
@@ -66,9 +92,13 @@ NOTICES = {
     "mpl-2": "this source code form is [subject to the terms of the mozilla public license v 2 0]",
     "unlicense": "this is [free and unencumbered software released into the public domain]",
     "cc0": "[cc0 1 0 universal]",
-    "cc-by-sa": "[licensed under cc by sa]",
-    "cc-by-nc": "[licensed under cc by nc]",
-}
+    "epl-1": "[eclipse public license v 1 0]|[eclipse public license v1 0]|[eclipse public license version 1 0]",
+    "epl-2": "[eclipse public license v 2 0]|[eclipse public license v2 0]|[eclipse public license version 2 0]",
+} | {label: creative_commons_notices(name) for label, name in CREATIVE_COMMONS.items()}
+NOTICES["cc-by-sa"] += "|[licensed under cc by sa]"
+NOTICES["cc-by-nc"] += "|[licensed under cc by nc]"
+for _name, _label in IDENTIFIERS.items():
+    NOTICES[_label] += "|[spdx license identifier " + re.sub(r"[-.]", " ", _name.lower()) + "]"
 
 # Index words of each notice, and how many of those must agree on its place.
 INDEX_WORDS, AGREEING = 3, 2

@@ -288,6 +288,21 @@ def test_published_gnu_wordings_are_found(spark):
     assert [got[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_other_published_notices_are_found(spark):
+    texts = {
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "Creative Commons Attribution 4.0 International": "cc-by",
+        "Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported": "cc-by-nc-nd",
+        "Licensed under CC BY-SA": "cc-by-sa",
+        "// SPDX-License-Identifier: MIT": "mit", "# SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1", "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by-sa",
+        "Eclipse Public License - v 2.0": "epl-2", "the Eclipse Public License v1.0 applies": "epl-1",
+        "a creative commons attribution": "", "spdx license identifier": ""}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licences.scan_licences(df).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_page_text_keeps_the_article_only(spark):
     page = ("<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header><nav><ul><li><a "
             "href='/'>Home</a></li></ul></nav><div class='cookie-notice'>We use cookies on this site.</div><article><h1>"
