@@ -1,7 +1,7 @@
 """Streams of landed feed lines into the raw and cleaned tables.
 
 The source is a landing folder of parquet line files (``file_path, line_no,
-line, arrived_at``), each landed CSV file arriving whole as one parquet file.
+line, arrived_at``), each landed CSV file arriving whole within one of them.
 Spark's file source hands new files to micro-batches oldest first and records
 which files each batch held in the query's checkpoint, so a restarted query
 resumes where it stopped.  Every micro-batch is applied file by file: rows
