@@ -279,17 +279,19 @@ def apply_files(wh: Warehouse, lines: DataFrame, feed: str, target: str, run_id:
                 files: DataFrame | None = None) -> DataFrame:
     """Type the lines of the pending files of ``feed``; quarantine their rejects per file.
 
-    Returns the classified lines of those files.  Quarantine rows are written
-    per landed file, so repeating the step for a file replaces its rows.
+    Returns the classified lines of those files, typed once and stored; a
+    large file is typed by many tasks.  Quarantine rows are written per
+    landed file, so repeating the step for a file replaces its rows.
     """
-    from layerhouse.operators.joins import join_keys
+    from layerhouse.operators.joins import join_keys, materialize
 
     spec = feed_spec(feed)
     if files is None:
         files = pending_files(wh, lines, feed, target)
     file_lines = join_keys(for_feed(lines, feed), F.col("file_path") == F.col("_pending"),
                            files.select(F.col("file_path").alias("_pending")), "left_semi")
-    classified = classify(data_lines(file_lines), spec, keep=("file_path", "line_no", "feed"))
+    dealt = data_lines(file_lines).repartition(wh.spark.sparkContext.defaultParallelism, "file_path", "line_no")
+    classified = materialize(classify(dealt, spec, keep=("file_path", "line_no", "feed")))
     rejected = (classified.where(F.col("reject_reason").isNotNull())
                 .select(F.lit(run_id).alias("run_id"), F.lit(target).alias("table_name"),
                         "file_path", "line_no", "feed", "reject_reason", "line"))

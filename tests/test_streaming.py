@@ -112,3 +112,13 @@ def test_feed_ingest_from_csv_files(spark):
     assert [(r.cid, r.bdate) for r in wh.table("bronze", "erp_cust_az12").collect()] == [("CU2", None)]
     rejects = sorted((r.feed, r.line_no, r.reject_reason) for r in wh.rejects().collect())
     assert rejects == [("cust_az12", 2, "type"), ("loc_a101", 3, "field_count")]
+
+
+def test_a_large_delivery_is_typed_by_many_tasks(spark):
+    wh = _wh(spark)
+    landing = f"{wh.location}/landing"
+    _drop(spark, landing, "l/source_crm/2026-04-01/a/cust_info.csv", [f"{i},CU{i},Ann,Lee,S,F,2024-01-01" for i in range(200)], 1)
+    lines = spark.read.schema(LINES_SCHEMA).parquet(landing)
+    typed = bronze.apply_files(wh, lines, "cust_info", "silver.crm_cust_info", "run")
+    assert typed.count() == 200
+    assert typed.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism > 1
