@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,24 +12,18 @@ from pyspark.sql import types as T
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: ``table_name, column_name, rows, null_values, distinct_values, max_length``.
 
-    All figures come from one aggregation over the table.  Spark evaluates
-    the exact distinct counts of all columns together (one expanded copy of
-    each row per column, deduplicated within every task before the
-    shuffle); values compare exactly as stored.  The single result row is
-    then turned into one row per column.
+    Each column is counted on its own, value by value, so a task reads one
+    column and holds only that column's values.  Values compare exactly as
+    stored.
     """
-    cols = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, f in enumerate(cols):
-        aggs += [F.count_if(F.col(f.name).isNull()).alias(f"n{i}"), F.count_distinct(f.name).alias(f"d{i}")]
-        if isinstance(f.dataType, T.StringType):
-            aggs.append(F.max(F.char_length(f.name)).alias(f"l{i}"))
-    per_col = F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("null_values"),
-                 F.col(f"d{i}").alias("distinct_values"),
-                 (F.col(f"l{i}") if isinstance(f.dataType, T.StringType) else F.lit(None)).cast("int")
-                 .alias("max_length"))
-        for i, f in enumerate(cols)]))
-    return (df.agg(*aggs).select("rows", per_col.alias("c"))
-            .select(F.lit(table_name).alias("table_name"), "c.column_name", "rows", "c.null_values",
-                    "c.distinct_values", "c.max_length"))
+    return reduce(DataFrame.unionByName, (_profile_column(df, f, table_name) for f in df.schema.fields))
+
+
+def _profile_column(df: DataFrame, field: T.StructField, table_name: str) -> DataFrame:
+    values = df.select(F.col(field.name).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+    length = F.max(F.char_length("value")) if isinstance(field.dataType, T.StringType) else F.lit(None)
+    return values.agg(total("n").alias("rows"), total(F.when(F.col("value").isNull(), F.col("n"))).alias("null_values"),
+                      F.count("value").alias("distinct_values"), length.cast("int").alias("max_length")).select(
+        F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"), "rows", "null_values",
+        "distinct_values", "max_length")
