@@ -8,11 +8,12 @@ the stored parts.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from array import array
 from collections.abc import Callable, Iterable
-from functools import cache
+from functools import lru_cache
 
 # Distinct parts kept by one task process, and the longest part kept (characters).
 KEPT_PARTS, KEPT_CHARS = 500_000, 64
@@ -95,10 +96,13 @@ def text_encoder(encode: Callable[[str], Iterable[int]], keep_space: bool, kept:
     return ids
 
 
-@cache
+@lru_cache(maxsize=1)
 def file_encoder(path: str, keep_space: bool, kept: int = KEPT_PARTS) -> Callable[[str], bytes]:
     """The process's encoder for a byte-level ``tokenizers`` file; special strings in a text are ordinary text.
 
+    Its stored parts stay for the tasks that follow in the process.  Steps that
+    store much themselves call ``release_parts`` first.
+
     Such tokenizers part letters from punctuation, so single pieces go straight
     to the merges, without normalizing and splitting each of them again.
     """
@@ -118,3 +122,10 @@ def file_encoder(path: str, keep_space: bool, kept: int = KEPT_PARTS) -> Callabl
         return [token.id for token in merge(part.encode().decode("latin-1").translate(_BYTE_CHARS))]
 
     return text_encoder(encode, keep_space, kept, lower)
+
+
+def release_parts() -> None:
+    """Free the parts that an earlier step has stored in this process."""
+    if file_encoder.cache_info().currsize:
+        file_encoder.cache_clear()
+        gc.collect()  # stored parts refer to themselves

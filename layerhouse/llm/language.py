@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from layerhouse.llm.batches import map_texts, text_slices
+from layerhouse.llm.encoding import release_parts
 
 UNKNOWN = "und"
 
@@ -331,6 +332,7 @@ def keep_known_language(documents: DataFrame, model: LanguageModel, text: str =
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
+        release_parts()
         for batch in batches:
             for rows in text_slices(batch, text):
                 yield rows.filter(pa.array(shared.value.fits(rows.column(text).to_pylist()) >= min_score))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerhouse.llm.batches import hashed_sample, text_slices
+from layerhouse.llm.encoding import release_parts
 
 STATISTICS = ("words", "word_length", "repeated", "distinct", "upper", "signs", "bars", "digits", "accents",
               "lines", "stops")
@@ -53,6 +54,7 @@ def with_statistics(df: DataFrame, text: str, name: str) -> DataFrame:
     kind = "struct<" + ",".join(f"{s}: double" for s in STATISTICS) + ">"
 
     def run(batches):
+        release_parts()
         for batch in batches:
             for rows in text_slices(batch, text):
                 table = np.array([statistics(t) for t in rows.column(text).to_pylist()]).reshape(-1, len(STATISTICS))

@@ -6,10 +6,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from layerhouse.llm import jobs
+from layerhouse.llm import jobs, language, quality
+from layerhouse.llm.encoding import file_encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, gone string, copy int, statistics int"
 
@@ -56,3 +58,16 @@ def test_held_out_documents_are_marked_by_their_checksum(spark, corpus):
         assert len(rows) == 245
         assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % parts == rest) for r in rows)
         assert all(0 <= r.score <= 1 for r in rows)
+
+
+def test_language_and_quality_free_what_packing_has_stored(spark, corpus, monkeypatch):
+    """A process that has encoded texts gives that memory back before other work."""
+    docs, steps = jobs.table(spark, corpus, "documents").select("doc_id", "text"), []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, step, schema: steps.append(step) or self)
+    language.keep_known_language(docs, language.fit(["river stone"], ["en"]))
+    quality.with_statistics(docs, "text", "stats")
+    assert len(steps) == 2
+    for step in steps:
+        file_encoder(jobs.tokenizer_file("word_bpe_49k.json"), keep_space=False)
+        assert sum(b.num_rows for b in step(iter([pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["river"]})]))) == 1
+        assert file_encoder.cache_info().currsize == 0
