@@ -89,8 +89,8 @@ def category_id(prd_key: Column | str) -> Column:
     return F.when(F.length(k) >= 4, F.concat(F.substring(k, 1, 2), F.lit("_"), F.substring(k, 3, 2)))
 
 
-def clean_sales(sales: DataFrame) -> DataFrame:
-    """Distinct order lines with usable dates and amounts repaired from quantity and price.
+def clean_sales(sales: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct order lines with usable dates and amounts repaired from quantity and price; ``keep`` passes unchanged.
 
     Dates stay ``yyyymmdd`` integers and are null if unusable.  The amount is
     quantity times price where both are usable and the product fits 32 bits;
@@ -102,9 +102,9 @@ def clean_sales(sales: DataFrame) -> DataFrame:
     dates = [F.when(yyyymmdd_is_valid(c), F.col(c)).alias(c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")]
     quantity, price = fits(F.col("sls_quantity")), fits(F.abs(F.col("sls_price").cast("bigint")))
     amount = F.coalesce(fits(quantity.cast("bigint") * price), fits(F.col("sls_sales")))
-    return sales.select(*table_spec("crm_sales_details").column_names).distinct().select(
+    return sales.select(*table_spec("crm_sales_details").column_names, *keep).distinct().select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", *dates, amount.alias("sls_sales"),
-        quantity.alias("sls_quantity"), price.alias("sls_price"))
+        quantity.alias("sls_quantity"), price.alias("sls_price"), *keep)
 
 
 def customer_key(col: str) -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from layerhouse.plans.report_updates import FIGURES, GROUP, apply_changes, create_report
 from layerhouse.warehouse import Warehouse
@@ -47,3 +49,37 @@ def test_updates_equal_a_rebuild(spark, wh, monkeypatch):
         other = Warehouse(spark, wh.location + f"/again{step}", prefix=f"{wh.prefix}{step}_")
         create_report(other)
         assert got == rows(apply_changes(other, spark.createDataFrame([(*k, n) for k, n in stock.items() if n > 0], SCHEMA)))
+
+
+def test_an_update_moves_each_line_once(spark, wh, monkeypatch):
+    plans = []
+
+    def noted(cls, name, frame):
+        plain = getattr(cls, name)
+
+        def run(self, *args, **options):
+            plans.append(frame(self)._jdf.queryExecution().executedPlan().toString())
+            return plain(self, *args, **options)
+        monkeypatch.setattr(cls, name, run)
+
+    lines = spark.createDataFrame([(f"S{i}", "p", i, 20240105, 20240301, None, 5, 1, 5, 1) for i in range(30)], SCHEMA)
+    create_report(wh)
+    apply_changes(wh, lines)
+    noted(DataFrameWriter, "parquet", lambda writer: writer._df)
+    noted(type(lines), "checkpoint", lambda df: df)
+    apply_changes(wh, lines)
+    # One exchange of the lines and one of the report.
+    assert sum(p.count("Exchange ") for p in plans) == 2
+
+
+def test_few_changes_among_many_lines(spark, wh):
+    def line(i, change):
+        return (f"S{i // 2}", f"p{i % 4}" if i % 4 else None, i % 3, 20240105 if i % 5 else 0, 20240301, None, 5, 1, 5, change)
+
+    create_report(wh)
+    apply_changes(wh, spark.createDataFrame([line(i, 1) for i in range(200)], SCHEMA))
+    updated = apply_changes(wh, spark.createDataFrame([line(0, -1), line(1, -1), line(1, 1), line(201, 1)], SCHEMA))
+    other = Warehouse(spark, wh.location + "/again", prefix=f"{wh.prefix}again_")
+    create_report(other)
+    assert rows(updated) == rows(apply_changes(other, spark.createDataFrame([line(i, 1) for i in [*range(1, 200), 201]], SCHEMA)))
+    assert {tuple(r) for r in updated.where("changed").select(*GROUP).collect()} == {(None, None), (dt.date(2024, 1, 1), "p1")}
