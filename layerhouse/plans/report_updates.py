@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from layerhouse.functions.dates import yyyymmdd_to_date
 from layerhouse.operators.cleanse import clean_sales
 from layerhouse.operators.joins import join_keys
+from layerhouse.session import session_settings
 from layerhouse.specs import GOLD, table_spec
 from layerhouse.warehouse import Warehouse, version_id
 
@@ -37,6 +38,9 @@ _TABLES = {
 FEW_CHANGES = 10
 # A task counts about so many lines in memory.
 LINES_PER_TASK = 200_000
+# A task that reads lines holds them all while it deals them out.  Stored lines are many times smaller, so
+# reads are split by lines, not by the bytes of their files; row groups, which a task reads whole, are small.
+LINES_PER_READ, ROW_GROUP_BYTES = 600_000, 4 << 20
 
 
 def create_report(wh: Warehouse) -> None:
@@ -96,7 +100,8 @@ def apply_changes(wh: Warehouse, changes: DataFrame) -> DataFrame:
     """
     path = wh.new_version(GOLD, REPORT)
     version = F.lit(version_id(path)).alias("version")
-    wh.append(changes.select("*", version), GOLD, LINES)
+    with session_settings(wh.spark, {"parquet.block.size": ROW_GROUP_BYTES}):
+        wh.append(changes.select("*", version), GOLD, LINES)
     given, stored = _lines(wh, [version_id(path)]), _lines(wh, _versions_in_use(wh))
     new, old = given.count(), stored.count()
     if new * FEW_CHANGES < old:
@@ -112,7 +117,10 @@ def apply_changes(wh: Warehouse, changes: DataFrame) -> DataFrame:
     updated = report.unionByName(steps).groupBy(*GROUP).agg(
         *(F.sum(f).alias(f) for f in FIGURES), F.max("changed").alias("changed")).where(F.col("lines") > 0)
 
-    updated.write.parquet(path)
+    least = "spark.sql.files.minPartitionNum"
+    reads = max(wh.spark.sparkContext.defaultParallelism, int(wh.spark.conf.get(least, None) or 0), (new + old) // LINES_PER_READ)
+    with session_settings(wh.spark, {least: reads}):
+        updated.write.parquet(path)
     previous = version_id(wh.table_location(GOLD, REPORT))
     wh.append(wh.spark.range(1).select(version, F.lit(previous).alias("previous")), GOLD, UPDATES)
     wh.point_to(GOLD, REPORT, path)

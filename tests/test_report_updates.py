@@ -8,8 +8,11 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from layerhouse.plans import report_updates
 from layerhouse.plans.report_updates import FIGURES, GROUP, apply_changes, create_report
+from layerhouse.session import session_settings
 from layerhouse.warehouse import Warehouse
 from tests.test_warehouse import wh  # the fixture is used by name
 
@@ -72,6 +75,31 @@ def test_an_update_moves_each_line_once(spark, wh, monkeypatch):
     assert sum(p.count("Exchange ") for p in plans) == 2
 
 
+def test_lines_are_read_in_small_tasks(spark, wh, monkeypatch):
+    tasks = []
+    write = DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        read = spark.table(f"{wh.prefix}gold.sales_report_lines")
+        tasks.append([r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()])
+        return write(self, path, *args, **options)
+
+    for name, value in {"LINES_PER_READ": 20_000, "ROW_GROUP_BYTES": 100_000}.items():
+        monkeypatch.setattr(report_updates, name, value)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    least, cost = "spark.sql.files.minPartitionNum", "spark.sql.files.openCostInBytes"
+    lines = spark.range(200_000).coalesce(1).selectExpr(
+        "concat('S', id) AS sls_ord_num", "concat('p', id % 100) AS sls_prd_key", "id AS sls_cust_id", "20240105 AS sls_order_dt",
+        "20240301 AS sls_ship_dt", "NULL AS sls_due_dt", "5 AS sls_sales", "1 AS sls_quantity", "5 AS sls_price", "1 AS change")
+    create_report(wh)
+    with session_settings(spark, {cost: 0}):
+        updated = apply_changes(wh, lines)
+    assert sum(tasks[0]) == 200_000 and max(tasks[0]) <= 40_000
+    assert rows(updated) == {(dt.date(2024, 1, 1), f"p{i}", 2000, 2000, 2000, 10_000) for i in range(100)}
+    # The session's own settings are back.
+    assert spark.conf.get(least, None) is None and spark.conf.get("parquet.block.size", None) is None
+
+
 def test_few_changes_among_many_lines(spark, wh):
     def line(i, change):
         return (f"S{i // 2}", f"p{i % 4}" if i % 4 else None, i % 3, 20240105 if i % 5 else 0, 20240301, None, 5, 1, 5, change)
